@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cairn import tables
 from cairn.functions.dates import iso_weekday
+from cairn.functions.formatting import text_bar
 from cairn.operators.concurrency import peak_concurrency
 from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_positions,
                                       step_number)
@@ -28,7 +29,6 @@ FUNNEL_STEPS = ["product", "basket", "checkout", "purchase"]
 RETURN_TO_PRODUCT = ["product", "checkout", "purchase"]
 RETURN_TO_PRODUCT_PATTERN = [1, 2, 1, 2, 3]
 BROWSE_STEPS = ["category", "product"]
-BAR_CHAR = "█"
 
 
 def url() -> Column:
@@ -202,12 +202,6 @@ def hits_peak_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return peak.select(F.coalesce("max_simultaneous", F.lit(0)).cast("long").alias("max_simultaneous"))
 
 
-def text_bar(value: Column, low: float, high: float, width: int) -> Column:
-    """``width`` blocks at ``high`` and above, none at ``low`` and below."""
-    share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), (value - low) / (high - low)))
-    return F.repeat(F.lit(BAR_CHAR), F.round(share * width).cast("int"))
-
-
 def hits_hourly_peak(spark: SparkSession, sf_dir: str, date_from: str = "2025-12-01",
                      date_to: str = "2025-12-03") -> DataFrame:
     rows = _hits(spark, sf_dir).where(F.col("date").between(_date(date_from), _date(date_to)))
