@@ -20,6 +20,7 @@ from cairn import tables
 from cairn.functions.dates import iso_weekday
 from cairn.functions.formatting import text_bar
 from cairn.operators.concurrency import peak_concurrency
+from cairn.operators.rows import merge_one_row
 from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_positions,
                                       step_number)
 from cairn.operators.topk import top_k
@@ -48,25 +49,6 @@ def _date(value: str | dt.date) -> Column:
     return F.lit(str(value)).cast("date")
 
 
-def _one_row(*parts: DataFrame) -> DataFrame:
-    """Merge one-row aggregates with disjoint columns into one row.
-
-    Each part is widened with NULL columns, the parts are unioned and every
-    column keeps its non-NULL value: a global aggregate over a handful of rows.
-    """
-    columns: list[tuple[str, str]] = []
-    for p in parts:
-        columns += [(f.name, f.dataType.simpleString()) for f in p.schema.fields]
-    widened = []
-    for p in parts:
-        widened.append(p.select(*[F.col(n) if n in p.columns else F.lit(None).cast(t).alias(n)
-                                  for n, t in columns]))
-    merged = widened[0]
-    for w in widened[1:]:
-        merged = merged.unionByName(w)
-    return merged.agg(*[F.max(n).alias(n) for n, _ in columns])
-
-
 def _rows_of_group(hits: DataFrame, chosen: DataFrame, keys: list[str], out: list[Column]) -> DataFrame:
     """All hits of the single group in ``chosen`` (at most one row), in time order."""
     return (hits.join(F.broadcast(chosen.select(*keys)), keys, "left_semi")
@@ -101,7 +83,7 @@ def hits_profile(spark: SparkSession, sf_dir: str, approx: bool = False) -> Data
     items = hits.select(F.inline("products")).agg(
         distinct_count("id", approx).alias("products"),
         distinct_count("category", approx).alias("categories"))
-    return _one_row(rows, items)
+    return merge_one_row(rows, items)
 
 
 def hits_by_page_type(spark: SparkSession, sf_dir: str, approx: bool = False) -> DataFrame:
@@ -217,7 +199,7 @@ def hits_peak_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     spans = session_spans(_hits(spark, sf_dir))
     bounds = spans.agg(F.min("start").alias("min_start"), F.max("end").alias("max_end"))
     peak = peak_concurrency(spans, "start", "end").select("peak_at")
-    return _one_row(bounds, peak)
+    return merge_one_row(bounds, peak)
 
 
 def first_times(hits: DataFrame, keys: list[str]) -> DataFrame:

@@ -116,3 +116,22 @@ def delete_own(spark: SparkSession, path: str, recursive: bool = True) -> None:
 def qualified(spark: SparkSession, path: str) -> str:
     fs = _fs(spark, path)
     return fs.makeQualified(_path(spark, path)).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    fs = _fs(spark, path)
+    size = int(fs.getFileStatus(_path(spark, path)).getLen())
+    stream = fs.open(_path(spark, path))
+    try:
+        buf = _jvm(spark).org.apache.commons.io.IOUtils.toByteArray(stream, size)
+        return bytes(buf)
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    out = _fs(spark, path).create(_path(spark, path), True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()

@@ -64,16 +64,21 @@ class TableSpec:
         )
 
 
+# Columns marked NOT NULL never hold NULL in the source; text inputs that lose
+# the difference between NULL and '' are conformed to '' for these strings.
 FLIGHTS_SCHEMA = (
-    "Year INT, Quarter INT, Month INT, DayofMonth INT, DayOfWeek INT, FlightDate DATE, "
-    "Reporting_Airline STRING, DOT_ID_Reporting_Airline INT, IATA_CODE_Reporting_Airline STRING, "
-    "Tail_Number STRING, Flight_Number_Reporting_Airline STRING, OriginAirportID INT, Origin STRING, "
-    "OriginCityName STRING, OriginState STRING, DestAirportID INT, Dest STRING, DestCityName STRING, "
-    "DestState STRING, CRSDepTime INT, DepTime INT, DepDelay INT, DepDelayMinutes INT, DepDel15 BIGINT, "
-    "CRSArrTime INT, ArrTime INT, ArrDelay INT, ArrDelayMinutes BIGINT, ArrDel15 INT, Cancelled DOUBLE, "
-    "CancellationCode STRING, Diverted DOUBLE, CRSElapsedTime INT, ActualElapsedTime INT, Distance DOUBLE, "
-    "CarrierDelay INT, WeatherDelay INT, NASDelay INT, SecurityDelay INT, LateAircraftDelay INT, "
-    "Div2AirportNull STRING, Div2AirportIDNull BIGINT")
+    "Year INT NOT NULL, Quarter INT NOT NULL, Month INT NOT NULL, DayofMonth INT NOT NULL, "
+    "DayOfWeek INT NOT NULL, FlightDate DATE NOT NULL, Reporting_Airline STRING NOT NULL, "
+    "DOT_ID_Reporting_Airline INT NOT NULL, IATA_CODE_Reporting_Airline STRING NOT NULL, "
+    "Tail_Number STRING NOT NULL, Flight_Number_Reporting_Airline STRING NOT NULL, "
+    "OriginAirportID INT NOT NULL, Origin STRING NOT NULL, OriginCityName STRING NOT NULL, "
+    "OriginState STRING NOT NULL, DestAirportID INT NOT NULL, Dest STRING NOT NULL, "
+    "DestCityName STRING NOT NULL, DestState STRING NOT NULL, CRSDepTime INT NOT NULL, DepTime INT, "
+    "DepDelay INT, DepDelayMinutes INT, DepDel15 BIGINT, CRSArrTime INT NOT NULL, ArrTime INT, "
+    "ArrDelay INT, ArrDelayMinutes BIGINT, ArrDel15 INT, Cancelled DOUBLE NOT NULL, "
+    "CancellationCode STRING NOT NULL, Diverted DOUBLE NOT NULL, CRSElapsedTime INT NOT NULL, "
+    "ActualElapsedTime INT, Distance DOUBLE NOT NULL, CarrierDelay INT, WeatherDelay INT, NASDelay INT, "
+    "SecurityDelay INT, LateAircraftDelay INT, Div2AirportNull STRING, Div2AirportIDNull BIGINT")
 
 # Calendar columns of the flights table are computed from FlightDate on read.
 FLIGHTS_DERIVED = {
