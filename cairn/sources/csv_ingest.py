@@ -9,11 +9,8 @@ or name an unknown carrier go to a quarantine table.
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections import defaultdict
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,32 +110,53 @@ def read_flights_table(spark: SparkSession, path: str) -> DataFrame:
 
 # --- zip archives ---------------------------------------------------------------------
 
-ZIP_LINES = "archive string, status string, header string, line string"
-
-
-def _zip_lines(batches):
-    """Per archive: every data line of its CSV member, or one status row when the
-    archive is empty or cannot be read.  A member is decoded completely (its
-    CRC checked) before any of its lines is emitted."""
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
-                    members = [n for n in zf.namelist() if n.lower().endswith(".csv")]
-                    text = "".join(zf.read(n).decode("utf-8") for n in members)
-            except (zipfile.BadZipFile, zipfile.LargeZipFile, EOFError, UnicodeDecodeError,
-                    ValueError, OSError) as exc:
-                out.append((path, f"corrupt: {type(exc).__name__}", None, None))
-                continue
-            lines = [ln.rstrip("\r") for ln in text.split("\n")]
-            lines = [ln for ln in lines if ln != ""]
-            if len(lines) <= 1:
-                out.append((path, "empty", None, None))
-                continue
-            header = lines[0].lstrip("﻿")
-            out.extend((path, "ok", header, ln) for ln in lines[1:])
-        yield pd.DataFrame(out, columns=["archive", "status", "header", "line"])
+
+def _zip_unpacker(columns: list[str]):
+    """Executor-side unpacking of zip archives into text columns.
+
+    Per archive: every data row of its CSV member, split with the standard
+    ``csv`` module and bound to ``columns`` by header name (empty fields are
+    NULL), or a single status row when the archive is empty or cannot be read.
+    A member is decompressed completely, its CRC checked, before any row is
+    emitted, so a corrupt archive never yields a partial month.  Built as a
+    closure so it ships to executors by value.
+    """
+    def unpack(batches):
+        import csv as _csv
+        import io as _io
+        import zipfile as _zipfile
+
+        import pandas as _pd
+        names = ["_src_file", "_status", *columns]
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    with _zipfile.ZipFile(_io.BytesIO(bytes(content))) as zf:
+                        members = [n for n in zf.namelist() if n.lower().endswith(".csv")]
+                        texts = [zf.read(n).decode("utf-8-sig") for n in members]
+                except (_zipfile.BadZipFile, _zipfile.LargeZipFile, EOFError, UnicodeDecodeError,
+                        ValueError, OSError) as exc:
+                    out.append([path, f"corrupt: {type(exc).__name__}"] + [None] * len(columns))
+                    continue
+                rows = []
+                for text in texts:
+                    records = list(_csv.reader(_io.StringIO(text)))
+                    if not records:
+                        continue
+                    header = [h.strip() for h in records[0]]
+                    pick = [header.index(c) if c in header else None for c in columns]
+                    for rec in records[1:]:
+                        if not rec:
+                            continue
+                        rows.append([path, "ok"] + [
+                            (rec[i] if i is not None and i < len(rec) and rec[i] != "" else None)
+                            for i in pick])
+                if not rows:
+                    out.append([path, "empty"] + [None] * len(columns))
+                out.extend(rows)
+            yield _pd.DataFrame(out, columns=names)
+    return unpack
 
 
 def read_zip_archives(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -148,28 +166,18 @@ def read_zip_archives(spark: SparkSession, source: str) -> tuple[DataFrame, Data
     unpacked in the executors; the report has archive, status ('ok', 'empty'
     or 'corrupt: ...') and rows.
     """
+    columns = [f.name for f in tables.FLIGHTS.schema.fields]
+    schema = ", ".join(["_src_file string", "_status string"] + [f"`{c}` string" for c in columns])
     raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(source)
-    lines = raw.select("path", "content").mapInPandas(_zip_lines, ZIP_LINES)
-    lines = lines.persist()
-    report = lines.groupBy("archive", "status").agg(F.count("line").alias("rows"))
-    headers = [r.header for r in lines.where("status = 'ok'").select("header").distinct().collect()]
-    text = None
-    for header in headers:
-        names = [h.strip().strip('"') for h in header.split(",")]
-        ddl = ", ".join(f"`{n}` STRING" for n in names)
-        parsed = (lines.where((F.col("status") == "ok") & (F.col("header") == header))
-                  .select(F.from_csv("line", ddl, {"quote": '"', "escape": '"'}).alias("r"),
-                          F.col("archive").alias("_src_file"))
-                  .select("r.*", "_src_file"))
-        text = parsed if text is None else text.unionByName(parsed, allowMissingColumns=True)
-    return text, report
+    lines = raw.select("path", "content").mapInPandas(_zip_unpacker(columns), schema)
+    report = lines.groupBy(F.col("_src_file").alias("archive"), F.col("_status").alias("status")).agg(
+        F.count_if(F.col("_status") == "ok").alias("rows"))
+    return lines.where(F.col("_status") == "ok").drop("_status"), report
 
 
 def ingest_zip_archives(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     """Typed flights rows of every readable, non-empty archive, and the archive report."""
     text, report = read_zip_archives(spark, source)
-    if text is None:
-        return spark.createDataFrame([], tables.FLIGHTS.schema), report
     typed = conform(text, tables.FLIGHTS.schema)
     names = [f.name for f in tables.FLIGHTS.schema.fields]
     return typed.where("_ok").select(*names), report
