@@ -124,9 +124,7 @@ class LedgerIngest:
                 rows = rows.withColumn("batch", F.lit(batch_id))
                 (rows.write.mode("overwrite").partitionBy("batch").option("compression", "zstd")
                  .parquet(self.target(name)))
-                written = self.spark.read.parquet(self.target(name)).where(
-                    F.col("batch") == batch_id).groupBy("date").agg(
-                    F.count(F.lit(1)).alias("rows_written"))
+                written = rows.groupBy("date").agg(F.count(F.lit(1)).alias("rows_written"))
                 audits.append(read.join(written, "date", "left").select(
                     "date", F.lit(name).alias("target"), "rows_read",
                     F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")))
@@ -180,7 +178,14 @@ class LedgerIngest:
         ids = [b for b in self.committed_batches() if b not in done]
         if not ids or not fs.exists(self.spark, self.target(name)):
             return None
-        return self.spark.read.parquet(self.target(name)).where(F.col("batch").isin(ids))
+        return (self.spark.read.schema(self.target_schema(name)).parquet(self.target(name))
+                .where(F.col("batch").isin(ids)))
+
+    def target_schema(self, name: str):
+        """Schema of a target's appended rows (known without reading any file)."""
+        empty = self.spark.createDataFrame([], tables.LEDGER.schema)
+        rows = self.batch_rows(empty)[name].withColumn("batch", F.lit("").cast("string"))
+        return rows.schema
 
     def base(self, name: str) -> DataFrame | None:
         path = self.compacted(name)
