@@ -51,6 +51,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def write_parallelism(spark: SparkSession) -> int:
+    """Task count for writes that route every partition key to a single task.
+
+    An explicit count keeps adaptive execution from merging such a shuffle into
+    one task, which would then write every partition's file in sequence.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 

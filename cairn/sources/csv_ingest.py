@@ -92,7 +92,7 @@ def _append_months(spark: SparkSession, typed: DataFrame, dest: str, carriers: D
     good = F.col("_ok") & F.col("_code").isNotNull() & F.col("FlightDate").isNotNull()
     checked = checked.withColumn("_good", good).drop("_code")
     names = [f.name for f in tables.FLIGHTS.schema.fields]
-    (checked.where("_good").select(*names).repartition(*PARTITION)
+    (checked.where("_good").select(*names)
      .sortWithinPartitions(*PARTITION, "FlightDate", "Reporting_Airline")
      .write.mode("overwrite").partitionBy(*PARTITION).option("compression", "zstd").parquet(dest))
     (checked.where(~F.col("_good")).drop("_good", "_ok")

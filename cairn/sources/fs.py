@@ -19,9 +19,19 @@ def _path(spark: SparkSession, path: str):
     return _jvm(spark).org.apache.hadoop.fs.Path(path)
 
 
+_FS_CACHE: dict[tuple[int, str], object] = {}
+
+
 def _fs(spark: SparkSession, path: str):
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return _path(spark, path).getFileSystem(conf)
+    """The FileSystem of ``path``, looked up once per session and scheme/authority."""
+    scheme = path.split("/", 3)[:3] if "://" in path else [path.split(":", 1)[0] if ":" in path else ""]
+    key = (id(spark.sparkContext), "/".join(scheme))
+    handle = _FS_CACHE.get(key)
+    if handle is None:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        handle = _path(spark, path).getFileSystem(conf)
+        _FS_CACHE[key] = handle
+    return handle
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -64,14 +74,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+_CODECS: dict[int, object] = {}
+
+
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a text file, decompressed by its extension (e.g. ``.gz``)."""
     jvm = _jvm(spark)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    factory = _CODECS.get(id(spark.sparkContext))
+    if factory is None:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        factory = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+        _CODECS[id(spark.sparkContext)] = factory
     p = _path(spark, path)
     stream = _fs(spark, path).open(p)
     try:
-        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(p)
+        codec = None if path.endswith((".csv", ".txt")) else factory.getCodec(p)
         raw = codec.createInputStream(stream) if codec is not None else stream
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(raw, "UTF-8"))
         return reader.readLine()
@@ -96,6 +113,20 @@ def list_files(spark: SparkSession, directory: str, recursive: bool = False) ->
     return sorted(out)
 
 
+def list_paths(spark: SparkSession, directory: str, glob: str | None = None) -> list[str]:
+    """All data files under ``directory`` (recursively), listed by one Spark job.
+
+    The binary file source lists in parallel and reads no content when only
+    the path is selected; hidden files (``_*``, ``.*``) are skipped.
+    """
+    if not exists(spark, directory):
+        return []
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return sorted(r.path for r in reader.load(directory).select("path").collect())
+
+
 def list_dirs(spark: SparkSession, directory: str) -> list[str]:
     fs = _fs(spark, directory)
     root = _path(spark, directory)
