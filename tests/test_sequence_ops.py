@@ -180,3 +180,47 @@ def test_hits_funnel_on_table_matches_brute_force(spark, sf_dir):
     assert r.users_overall == len(users)
     assert [r.users_at_step1, r.users_at_step2, r.users_at_step3, r.users_at_step4] == [
         sum(x >= 1 for x in d), sum(x >= 2 for x in d), sum(x >= 3 for x in d), sum(x == 4 for x in d)]
+
+
+def _hits_rows(spark, sf_dir):
+    pdf = spark.read.parquet(f"{sf_dir}/hits.parquet").select(
+        "userid", "sessionid", "timestamp", "path1").toPandas()
+    return [(u, s, ts.to_pydatetime().replace(tzinfo=None), p) for u, s, ts, p in pdf.itertuples(index=False)]
+
+
+def test_return_to_product_on_table_matches_brute_force(spark, sf_dir):
+    from cairn.plans.hits import RETURN_TO_PRODUCT, RETURN_TO_PRODUCT_PATTERN, hits_return_to_product
+    rows = [((u, s), ts, RETURN_TO_PRODUCT.index(p) + 1 if p in RETURN_TO_PRODUCT else None)
+            for u, s, ts, p in _hits_rows(spark, sf_dir)]
+    want = brute_match(rows, RETURN_TO_PRODUCT_PATTERN)
+    got = {(r.userid, r.sessionid) for r in hits_return_to_product(spark, sf_dir).collect()}
+    assert got == want and got
+
+
+def test_browse_depth_on_table_matches_brute_force(spark, sf_dir):
+    import numpy as np
+    from cairn.plans.hits import hits_browse_depth
+    rows = _hits_rows(spark, sf_dir)
+    cond = [(u, ts, {"category": 1, "product": 2}.get(p)) for u, _, ts, p in rows]
+    pairs = brute_pairs(cond, 1, 2)
+    buyers = {u for u, _, _, p in rows if p == "purchase"}
+    users = {u for u, _, _, _ in rows}
+    want = {}
+    for flag in (True, False):
+        values = [pairs.get(u, 0) for u in users if (u in buyers) == flag]
+        for level in (0.25, 0.5, 0.75):
+            want[(flag, level)] = float(np.quantile(values, level))
+    got = {(r.buyer, r.level): r.value for r in hits_browse_depth(spark, sf_dir).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_peak_sessions_on_table_matches_brute_force(spark, sf_dir):
+    from cairn.plans.hits import hits_peak_sessions, hits_peak_time
+    spans = {}
+    for _, s, ts, _ in _hits_rows(spark, sf_dir):
+        t = int((ts - BASE).total_seconds())
+        lo, hi = spans.get(s, (t, t))
+        spans[s] = (min(lo, t), max(hi, t))
+    best, at = brute_peak(list(spans.values()))
+    assert hits_peak_sessions(spark, sf_dir).first().max_simultaneous == best
+    assert hits_peak_time(spark, sf_dir).first().peak_at.replace(tzinfo=None) == BASE + dt.timedelta(seconds=at)
