@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn import tables
+from cairn.functions.checks import assert_rows
 from cairn.functions.ids import hash_id, hex_bytes
 from cairn.plans import ledger
 from cairn.sources import fs
@@ -116,7 +117,8 @@ class LedgerIngest:
 
     def write_batch(self, batch_df: DataFrame, batch_id: str) -> None:
         started = time.time()
-        batch = batch_df.persist()
+        batch = assert_rows(batch_df, F.col("hash").isNull() | F.col("date").isNull(),
+                            "ledger row without hash or date").persist()
         try:
             read = batch.groupBy("date").agg(F.count(F.lit(1)).alias("rows_read"))
             audits = []

@@ -98,3 +98,12 @@ def test_partition_scan_prunes(spark, small_dir):
     want = spark.read.parquet(f"{small_dir}/flights.parquet").where(
         F.col("FlightDate").between("2000-01-01", "2008-12-31")).count()
     assert df.agg(F.sum("flights")).first()[0] == want
+
+
+def test_assert_rows_fails_the_job(spark):
+    import pytest
+    from cairn.functions.checks import assert_rows
+    df = spark.createDataFrame([(1,), (2,), (None,)], "x int")
+    assert assert_rows(df, F.col("x") > 5, "too big").count() == 3
+    with pytest.raises(Exception, match="missing x"):
+        assert_rows(df, F.col("x").isNull(), "missing x").count()
