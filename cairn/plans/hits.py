@@ -20,6 +20,7 @@ from cairn import tables
 from cairn.functions.dates import iso_weekday
 from cairn.functions.formatting import text_bar
 from cairn.operators.concurrency import peak_concurrency
+from cairn.operators.distinct import distinct_counts
 from cairn.operators.rows import merge_one_row
 from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_positions,
                                       step_number)
@@ -62,36 +63,47 @@ def _first_group(groups: DataFrame) -> DataFrame:
 # --- profiles ---------------------------------------------------------------
 
 def hits_overview(spark: SparkSession, sf_dir: str, approx: bool = False) -> DataFrame:
-    return _hits(spark, sf_dir).agg(
-        F.min("date").alias("min_date"), F.max("date").alias("max_date"),
-        F.count(F.lit(1)).alias("hits"),
-        distinct_count("userid", approx).alias("users"),
-        distinct_count("sessionid", approx).alias("sessions"))
+    hits = _hits(spark, sf_dir)
+    base = [F.min("date").alias("min_date"), F.max("date").alias("max_date"),
+            F.count(F.lit(1)).alias("hits")]
+    if approx:
+        return hits.agg(*base, distinct_count("userid", True).alias("users"),
+                        distinct_count("sessionid", True).alias("sessions"))
+    return distinct_counts(hits, [], {"users": F.col("userid"), "sessions": F.col("sessionid")},
+                           hits.agg(*base))
 
 
 def hits_profile(spark: SparkSession, sf_dir: str, approx: bool = False) -> DataFrame:
     """Row counts and distinct counts; the array distincts run in their own
     branch so exploding products does not multiply the row counts."""
     hits = _hits(spark, sf_dir)
-    rows = hits.agg(
-        F.count(F.lit(1)).alias("hits"), distinct_count("userid", approx).alias("users"),
-        F.min("timestamp").alias("min_ts"), F.max("timestamp").alias("max_ts"),
-        distinct_count("sessionid", approx).alias("sessions"),
-        distinct_count("ip_hash", approx).alias("ips"),
-        distinct_count("useragentid", approx).alias("user_agents"),
-        distinct_count("external_userid", approx).alias("external_users"))
-    items = hits.select(F.inline("products")).agg(
-        distinct_count("id", approx).alias("products"),
-        distinct_count("category", approx).alias("categories"))
-    return merge_one_row(rows, items)
+    items = hits.select(F.inline("products"))
+    order = ["hits", "users", "min_ts", "max_ts", "sessions", "ips", "user_agents", "external_users",
+             "products", "categories"]
+    row_cols = {"users": "userid", "sessions": "sessionid", "ips": "ip_hash",
+                "user_agents": "useragentid", "external_users": "external_userid"}
+    base = hits.agg(F.count(F.lit(1)).alias("hits"), F.min("timestamp").alias("min_ts"),
+                    F.max("timestamp").alias("max_ts"))
+    if approx:
+        rows = hits.agg(*[distinct_count(c, True).alias(n) for n, c in row_cols.items()])
+        its = items.agg(distinct_count("id", True).alias("products"),
+                        distinct_count("category", True).alias("categories"))
+        return merge_one_row(base, rows, its).select(*order)
+    rows = distinct_counts(hits, [], {n: F.col(c) for n, c in row_cols.items()}, base)
+    its = distinct_counts(items, [], {"products": F.col("id"), "categories": F.col("category")})
+    return merge_one_row(rows, its).select(*order)
 
 
 def hits_by_page_type(spark: SparkSession, sf_dir: str, approx: bool = False) -> DataFrame:
-    return _hits(spark, sf_dir).groupBy("path1").agg(
-        F.count(F.lit(1)).alias("hits"),
-        distinct_count("path2", approx).alias("subpages"),
-        F.coalesce(F.min(F.when(F.col("path2") != "", F.col("path2"))), F.lit("")).alias("path2_sample"),
-        distinct_count("userid", approx).alias("users"))
+    hits = _hits(spark, sf_dir)
+    sample = F.coalesce(F.min(F.when(F.col("path2") != "", F.col("path2"))), F.lit("")).alias("path2_sample")
+    if approx:
+        return hits.groupBy("path1").agg(
+            F.count(F.lit(1)).alias("hits"), distinct_count("path2", True).alias("subpages"),
+            sample, distinct_count("userid", True).alias("users"))
+    base = hits.groupBy("path1").agg(F.count(F.lit(1)).alias("hits"), sample)
+    out = distinct_counts(hits, ["path1"], {"subpages": F.col("path2"), "users": F.col("userid")}, base)
+    return out.select("path1", "hits", "subpages", "path2_sample", "users")
 
 
 def hits_top_referrers(spark: SparkSession, sf_dir: str, k: int = 30) -> DataFrame:
@@ -114,10 +126,14 @@ def hits_category_purchases(spark: SparkSession, sf_dir: str, k: int = 20) -> Da
 def hits_category_sales(spark: SparkSession, sf_dir: str, k: int = 20, approx: bool = False) -> DataFrame:
     items = _hits(spark, sf_dir).select("sessionid", "timestamp", "path1", F.inline("products"))
     sale = F.when(F.col("path1") == "purchase", F.struct("sessionid", "timestamp"))
-    per = items.groupBy("category").agg(
-        F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-        distinct_count("id", approx).alias("products"),
-        distinct_count(sale, approx).alias("sales"))
+    prices = [F.min("price").alias("min_price"), F.max("price").alias("max_price")]
+    if approx:
+        per = items.groupBy("category").agg(*prices, distinct_count("id", True).alias("products"),
+                                            distinct_count(sale, True).alias("sales"))
+    else:
+        per = distinct_counts(items, ["category"], {"products": F.col("id"), "sales": sale},
+                              items.groupBy("category").agg(*prices))
+    per = per.select("category", "min_price", "max_price", "products", "sales")
     return top_k(per, k, [F.desc("sales"), F.asc("category")])
 
 
