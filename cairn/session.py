@@ -19,7 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
 }
@@ -45,12 +44,18 @@ def build_session(master: str | None = None, app_name: str = "cairn",
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs rely on to an existing session."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ensure_utc(spark)
     checkpoint_dir(spark)
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC: hour buckets, calendar parts of
+    timestamps and timestamp text are all defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def write_parallelism(spark: SparkSession) -> int:
     """Task count for writes that route every partition key to a single task.
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cairn import tables
 from cairn.operators.joins import broadcast_if_small
+from cairn.session import ensure_utc
 from cairn.sources import fs
 
 TEXT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
@@ -76,6 +77,7 @@ def ingest_monthly_csv(spark: SparkSession, source_dir: str, dest: str, carriers
     dynamic partition overwrite: a month appears complete at job commit or not
     at all, and a retried month replaces any earlier attempt.
     """
+    ensure_utc(spark)
     files = [p for p, _ in fs.list_files(spark, source_dir) if p.endswith(".csv")]
     text = read_text_csv(spark, files)
     if text is not None:
@@ -94,10 +96,12 @@ def _append_months(spark: SparkSession, typed: DataFrame, dest: str, carriers: D
     names = [f.name for f in tables.FLIGHTS.schema.fields]
     (checked.where("_good").select(*names)
      .sortWithinPartitions(*PARTITION, "FlightDate", "Reporting_Airline")
-     .write.mode("overwrite").partitionBy(*PARTITION).option("compression", "zstd").parquet(dest))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION).option("compression", "zstd").parquet(dest))
     (checked.where(~F.col("_good")).drop("_good", "_ok")
      .withColumns({"Year": F.coalesce("Year", F.lit(0)), "Month": F.coalesce("Month", F.lit(0))})
-     .write.mode("overwrite").partitionBy(*PARTITION).parquet(quarantine))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION).parquet(quarantine))
 
 
 def read_flights_table(spark: SparkSession, path: str) -> DataFrame:
@@ -166,6 +170,7 @@ def read_zip_archives(spark: SparkSession, source: str) -> tuple[DataFrame, Data
     unpacked in the executors; the report has archive, status ('ok', 'empty'
     or 'corrupt: ...') and rows.
     """
+    ensure_utc(spark)
     columns = [f.name for f in tables.FLIGHTS.schema.fields]
     schema = ", ".join(["_src_file string", "_status string"] + [f"`{c}` string" for c in columns])
     raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(source)

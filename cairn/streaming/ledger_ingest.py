@@ -31,6 +31,7 @@ from cairn import tables
 from cairn.functions.checks import assert_rows
 from cairn.functions.ids import hash_id, hex_bytes
 from cairn.plans import ledger
+from cairn.session import ensure_utc
 from cairn.sources import fs
 from cairn.sources.layout import commit_version, current_version
 
@@ -68,6 +69,7 @@ class LedgerIngest:
     """Targets, commits and audit of one ingest, rooted at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        ensure_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 
@@ -124,8 +126,8 @@ class LedgerIngest:
             audits = []
             for name, rows in self.batch_rows(batch).items():
                 rows = rows.withColumn("batch", F.lit(batch_id))
-                (rows.write.mode("overwrite").partitionBy("batch").option("compression", "zstd")
-                 .parquet(self.target(name)))
+                (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch").option("compression", "zstd").parquet(self.target(name)))
                 written = rows.groupBy("date").agg(F.count(F.lit(1)).alias("rows_written"))
                 audits.append(read.join(written, "date", "left").select(
                     "date", F.lit(name).alias("target"), "rows_read",
@@ -142,7 +144,8 @@ class LedgerIngest:
             (dates.agg(F.sort_array(F.collect_list("date")).alias("dates"))
              .select(F.lit(batch_id).alias("batch"), "dates",
                      F.current_timestamp().alias("committed_at"))
-             .write.mode("overwrite").partitionBy("batch").parquet(self.commits))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(self.commits))
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}"[:2000]
             failed = (batch.groupBy("date").agg(F.count(F.lit(1)).alias("rows_read"))
@@ -158,7 +161,8 @@ class LedgerIngest:
             batch.unpersist()
 
     def _write_audit(self, audit: DataFrame, batch_id: str) -> None:
-        audit.write.mode("overwrite").partitionBy("batch").parquet(self.audit_path)
+        (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(self.audit_path))
 
     # --- reading -----------------------------------------------------------------
 

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.session import ensure_utc
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -133,6 +135,7 @@ def table_path(sf_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """Read one table of a data set folder with its declared schema."""
+    ensure_utc(spark)
     spec = SPECS.get(name)
     reader = spark.read
     if spec is not None:
