@@ -96,4 +96,46 @@ HITS_SQL = {
                CAST(epoch(lead(timestamp) OVER w) - epoch(timestamp) AS BIGINT) AS time_on_page
         FROM r LEFT JOIN o USING (sessionid)
         WINDOW w AS (PARTITION BY r.sessionid ORDER BY timestamp, path1, path2)""",
+    "hits_session_timeline": """
+        WITH pick AS (SELECT sessionid FROM hits GROUP BY sessionid ORDER BY count(*) DESC, sessionid LIMIT 1)
+        SELECT * FROM hits WHERE sessionid IN (SELECT sessionid FROM pick)""",
+    "hits_anomaly_timeline": """
+        WITH g AS (
+          SELECT userid, sessionid FROM hits GROUP BY 1, 2
+          HAVING min(timestamp) FILTER (WHERE path1 = 'purchase')
+               < min(timestamp) FILTER (WHERE path1 = 'checkout')
+          ORDER BY sessionid, userid LIMIT 1)
+        SELECT sessionid, timestamp, path1 || '/' || path2 AS url FROM hits
+        WHERE (userid, sessionid) IN (SELECT (userid, sessionid) FROM g)""",
+    "hits_peak_sessions": """
+        WITH s AS (SELECT sessionid, epoch(min(timestamp)) AS a, epoch(max(timestamp)) AS b
+                   FROM hits GROUP BY 1 HAVING max(timestamp) > min(timestamp)),
+        p AS (SELECT a AS t, 1 AS d FROM s UNION ALL SELECT b, -1 FROM s),
+        i AS (SELECT t, sum(d) AS d FROM p GROUP BY t),
+        r AS (SELECT t, sum(d) OVER (ORDER BY t) AS open FROM i)
+        SELECT CAST(coalesce(max(open), 0) AS BIGINT) AS max_simultaneous FROM r""",
+    "hits_peak_time": """
+        WITH all_s AS (SELECT sessionid, min(timestamp) AS a, max(timestamp) AS b FROM hits GROUP BY 1),
+        s AS (SELECT epoch(a) AS a, epoch(b) AS b FROM all_s WHERE b > a),
+        p AS (SELECT a AS t, 1 AS d FROM s UNION ALL SELECT b, -1 FROM s),
+        i AS (SELECT t, sum(d) AS d FROM p GROUP BY t),
+        r AS (SELECT t, sum(d) OVER (ORDER BY t) AS open FROM i)
+        SELECT (SELECT min(a) FROM all_s) AS min_start, (SELECT max(b) FROM all_s) AS max_end,
+               (SELECT make_timestamp(CAST(min(t) * 1000000 AS BIGINT)) FROM r
+                WHERE open = (SELECT max(open) FROM r)) AS peak_at""",
+    "hits_hourly_peak": """
+        WITH s AS (SELECT sessionid, min(timestamp) AS a, max(timestamp) AS b FROM hits
+                   WHERE date BETWEEN DATE '2025-12-01' AND DATE '2025-12-03' GROUP BY 1),
+        h AS (SELECT date_trunc('hour', a) AS hour, epoch(a) AS a, epoch(b) AS b FROM s),
+        p AS (SELECT hour, a AS t, 1 AS d FROM h WHERE b > a
+              UNION ALL SELECT hour, b, -1 FROM h WHERE b > a),
+        i AS (SELECT hour, t, sum(d) AS d FROM p GROUP BY 1, 2),
+        r AS (SELECT hour, sum(d) OVER (PARTITION BY hour ORDER BY t) AS open FROM i),
+        m AS (SELECT hour, max(open) AS peak FROM r GROUP BY 1),
+        x AS (SELECT DISTINCT h.hour, CAST(coalesce(m.peak, 0) AS BIGINT) AS max_simultaneous
+              FROM h LEFT JOIN m USING (hour))
+        SELECT hour, max_simultaneous,
+               repeat('█', CAST(round(80 * least(1, greatest(0, (max_simultaneous - 10) / 890.0))) AS INT)) AS bar
+        FROM x""",
+    "hits_load": "SELECT * FROM hits",
 }

@@ -16,6 +16,7 @@ LEDGER_WALLETS_BY_ADDRESS_SQL = """
     FROM moves GROUP BY a"""
 
 LEDGER_TABLE_COUNTS_SQL = """
+    WITH counts AS (
     WITH tx AS (SELECT DISTINCT ON (hash) hash, inputs, outputs FROM ledger_txs),
     addr AS (
       SELECT coalesce(i.address, '') AS a FROM (SELECT unnest(inputs) AS i FROM tx) x
@@ -25,4 +26,11 @@ LEDGER_TABLE_COUNTS_SQL = """
       UNION SELECT coalesce(o.script_hex, '') FROM (SELECT unnest(outputs) AS o FROM ledger_txs) y)
     SELECT 'transactions' AS table_name, (SELECT count(*) FROM tx) AS rows
     UNION ALL SELECT 'wallets', (SELECT count(*) FROM addr)
-    UNION ALL SELECT 'scripts', (SELECT count(*) FROM scripts)"""
+    UNION ALL SELECT 'scripts', (SELECT count(*) FROM scripts))
+    SELECT table_name, rows,
+           CASE WHEN rows < 1000 THEN printf('%.2f', CAST(rows AS DOUBLE))
+                WHEN rows < 1000000 THEN printf('%.2f thousand', rows / 1e3)
+                WHEN rows < 1000000000 THEN printf('%.2f million', rows / 1e6)
+                WHEN rows < 1000000000000 THEN printf('%.2f billion', rows / 1e9)
+                ELSE printf('%.2f trillion', rows / 1e12) END AS readable
+    FROM counts"""

@@ -87,11 +87,11 @@ def ingest_monthly_csv(spark: SparkSession, source_dir: str, dest: str, carriers
 
 def _append_months(spark: SparkSession, typed: DataFrame, dest: str, carriers: DataFrame,
                    quarantine: str) -> None:
-    typed = typed.withColumns({"Year": F.year("FlightDate"), "Month": F.month("FlightDate")})
     todo = typed.join(F.broadcast(present_months(spark, dest)), PARTITION, "left_anti")
     codes = broadcast_if_small(carriers.select(F.col("code").alias("_code")).distinct())
     checked = todo.join(codes, todo["Reporting_Airline"] == codes["_code"], "left")
-    good = F.col("_ok") & F.col("_code").isNotNull() & F.col("FlightDate").isNotNull()
+    good = (F.col("_ok") & F.col("_code").isNotNull() & F.col("FlightDate").isNotNull()
+            & F.col("Year").isNotNull() & F.col("Month").isNotNull())
     checked = checked.withColumn("_good", good).drop("_code")
     names = [f.name for f in tables.FLIGHTS.schema.fields]
     (checked.where("_good").select(*names)

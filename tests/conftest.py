@@ -46,6 +46,8 @@ def norm(value):
         return round(value, 6)
     if isinstance(value, Decimal):
         return round(float(value), 6)
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     if isinstance(value, dict):

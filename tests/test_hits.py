@@ -31,3 +31,10 @@ def test_sample_users_keeps_whole_users(spark, sf_dir):
     share = users.count() / all_hits.select("userid").distinct().count()
     assert 0.05 < share < 0.15
     assert kept.agg(F.count_distinct("userid")).first()[0] == users.count()
+
+
+@pytest.mark.parametrize("name", ["hits_peak_sessions", "hits_peak_time", "hits_hourly_peak"])
+def test_concurrency_queries_on_odd_rows(spark, data_root, name):
+    import os
+    odd = os.path.join(data_root, "odd")
+    assert rows_of(getattr(hits, name)(spark, odd)) == duck_rows(HITS_SQL[name], odd, ["hits"])
