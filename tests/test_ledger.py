@@ -18,7 +18,7 @@ def test_wallets_match_sql_by_address(spark, sf_dir):
 
 
 def test_table_counts_match_sql(spark, sf_dir):
-    got = rows_of(ledger.ledger_table_counts(spark, sf_dir).select("table_name", "rows"))
+    got = rows_of(ledger.ledger_table_counts(spark, sf_dir))
     assert got == duck_rows(LEDGER_TABLE_COUNTS_SQL, sf_dir, ["ledger_txs"])
 
 
