@@ -26,8 +26,8 @@ from cairn.llm.words import (lower_ascii, mix, pieces, span_hashes, text_buffer,
 SLOTS = 251  # prime, so that every stride visits all slots
 ROWS, BANDS = 7, 35
 #: Slots that two signatures must share before their documents are verified: 0.85 less
-#: four standard deviations.
-SHARED = 190
+#: four standard deviations.  Hubs are compared more widely.
+SHARED, HUB_SHARED = 190, 172
 GROUP = 2048
 
 
@@ -124,31 +124,40 @@ def by_key(rows: DataFrame, key: str, handle, schema: str) -> DataFrame:
     return rows.repartition(F.col(key)).sortWithinPartitions(key, "doc").mapInArrow(run, schema)
 
 
-def hub_pairs(group: list[dict]) -> list[dict]:
-    """Pair the member that agrees most with the others with all that may be similar to it."""
+def short_forms(group: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of a group, and which members may be similar to its hub: the member
+    that agrees most with the others.  The hub itself comes first in the second result."""
     short = np.frombuffer(b"".join(r["short"] for r in group), np.uint8).reshape(len(group), -1)
     probe = short[np.linspace(0, len(group) - 1, min(32, len(group))).astype(int)]
     hub = int(np.argmax(sum((short == p).sum(axis=1) for p in probe)))
-    return [{"a": group[hub]["doc"], "b": group[i]["doc"]}
-            for i in np.flatnonzero((short == short[hub]).sum(axis=1) >= SHARED) if i != hub]
+    near = np.flatnonzero((short == short[hub]).sum(axis=1) >= HUB_SHARED)
+    return short, np.append(hub, near[near != hub])
+
+
+def hub_pairs(group: list[dict]) -> list[dict]:
+    """Pair the hub of a group with all that may be similar to it."""
+    _, (hub, *near) = short_forms(group)
+    return [{"a": group[hub]["doc"], "b": group[i]["doc"]} for i in near]
 
 
 def cross_pairs(group: list[dict]) -> list[dict]:
-    """Pair the members of different components that may be similar."""
+    """Pair members of different components that may be similar and aren't both paired with the hub."""
     component = np.array([r["component"] for r in group])
     if (component == component[0]).all():
         return []
-    short = np.frombuffer(b"".join(r["short"] for r in group), np.uint8).reshape(len(group), -1)
-    names, sizes = np.unique(component, return_counts=True)
+    short, near = short_forms(group)
+    apart = np.ones(len(group), bool)
+    apart[near] = False
     out = []
-    for i in np.flatnonzero(component != names[np.argmax(sizes)]):
-        like = (short == short[i]).sum(axis=1) >= SHARED
-        out += [{"a": group[i]["doc"], "b": group[j]["doc"]} for j in np.flatnonzero(like & (component != component[i]))]
+    for i in np.flatnonzero(apart):
+        like = ((short == short[i]).sum(axis=1) >= SHARED) & (component != component[i])
+        out += [{"a": group[i]["doc"], "b": group[j]["doc"]} for j in np.flatnonzero(like)]
     return out
 
 
-def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
+def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each pair (a, b): ``linked``, whether their full sets have at least ``percent`` of
+    their union in common; ``size`` of the set of b; and the elements that only one has."""
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
@@ -158,38 +167,90 @@ def verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            linked, size, apart = [], [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                only = np.setxor1d(x, y, assume_unique=True)
+                total = len(x) + len(y)
+                linked.append(100 * (total - len(only)) >= percent * (total + len(only)))
+                size.append(len(y))
+                apart.append(only.tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()),
+                                              pa.array(size, pa.int64()), pa.array(apart, pa.binary())],
+                                             ["a", "b", "linked", "size", "apart"])
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
     sets = stored(texts.join(involved, "doc", "left_semi").mapInArrow(full, "doc long, elements binary"), "sets")
     sided = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("elements").alias("x")), "a")
              .join(sets.select(F.col("doc").alias("b"), F.col("elements").alias("y")), "b"))
-    return sided.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return stored(sided.select("a", "b", "x", "y").mapInArrow(
+        compare, "a long, b long, linked boolean, size long, apart binary"), "compared")
 
 
-def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over the links that one task reads: each node with the smallest it reaches."""
-    parent: dict[int, int] = {}
+def links_around_hubs(found: DataFrame, percent: int) -> DataFrame:
+    """Links between documents paired with the same hub, of which one isn't linked to it.
 
-    def root(x: int) -> int:
-        while (up := parent.setdefault(x, x)) != x:
-            parent[x] = x = parent[up]
+    How two sets differ follows from how each differs from the hub's.  If the first
+    isn't linked to the hub, the two can only be linked by differing from it alike,
+    so the first's few differing elements are looked up in those of all others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, alone, groups = None, [], Groups()
+        for batch in batches:
+            hubs = batch.column("a").to_numpy()
+            for part in np.split(np.arange(len(hubs)), np.flatnonzero(np.diff(hubs)) + 1):
+                if not len(part):
+                    continue
+                if hubs[part[0]] != hub:
+                    hub, alone = hubs[part[0]], []
+                rows = batch.slice(part[0], len(part))
+                doc, size = rows.column("b").to_numpy(), rows.column("size").to_numpy()
+                data, offsets = text_buffer(rows.column("apart"))
+                elements, cuts = data.view(np.uint64), offsets // 8
+                owner = np.repeat(np.arange(len(doc)), np.diff(cuts))
+                free = np.flatnonzero(~np.asarray(rows.column("linked").to_pylist(), bool))
+                alone += [(doc[i], size[i], elements[cuts[i]:cuts[i + 1]].copy()) for i in free]
+                for name, n, own in alone:
+                    at = np.minimum(np.searchsorted(own, elements), len(own) - 1)
+                    alike = np.bincount(owner[own[at] == elements], minlength=len(doc))
+                    only, total = len(own) + np.diff(cuts) - 2 * alike, n + size
+                    for other in doc[(100 * (total - only) >= percent * (total + only)) & (doc != name)]:
+                        groups.join(int(name), int(other))
+        yield from groups.links()
+
+    # Those not linked to their hub come first: all others are compared with them.
+    return found.repartition("a").sortWithinPartitions("a", "linked").mapInArrow(run, "a long, b long")
+
+
+class Groups:
+    """Union-find: the smallest member stands for its group."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def root(self, x: int) -> int:
+        while (up := self.parent.setdefault(x, x)) != x:
+            self.parent[x] = x = self.parent[up]
         return x
 
+    def join(self, a: int, b: int) -> None:
+        low, high = sorted((self.root(a), self.root(b)))
+        self.parent[high] = low
+
+    def links(self) -> Iterator[pa.RecordBatch]:
+        """One link for every member but the smallest of each group."""
+        links = [(x, root) for x in list(self.parent) if (root := self.root(x)) != x]
+        if links:
+            a, b = zip(*links)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of one task, reduced to one for each document."""
+    groups = Groups()
     for batch in batches:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            a, b = sorted((root(a), root(b)))
-            parent[b] = a
-    links = [(x, root(x)) for x in parent]
-    links = [x for x in links if x[0] != x[1]]
-    if links:
-        a, b = zip(*links)
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            groups.join(a, b)
+    yield from groups.links()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -232,17 +293,17 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     described = members.join(classes.select("doc", "short"), "doc")
 
     pairs = stored(by_key(described, "key", hub_pairs, "a long, b long").distinct(), "pairs")
-    links = stored(verified(pairs, texts, width, percent), "verified")
-    group = lambda found: components(found).select(F.col("a").alias("doc"), F.col("b").alias("component"))
+    found = compared(pairs, texts, width, percent)
+    links = found.where("linked").select("a", "b").unionByName(links_around_hubs(found, percent))
+    group = lambda links: components(links).select(F.col("a").alias("doc"), F.col("b").alias("component"))
     groups = group(links)
-    # What the hubs didn't link may still be similar to other members.
+    # Members of a band that aren't similar to its hub may be similar to each other.
     named = described.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    rest = by_key(named, "key", cross_pairs, "a long, b long").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = stored(rest.join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")),
-                            ["a", "b"], "left_anti"), "pairs")
+    rest = stored(by_key(named, "key", cross_pairs, "a long, b long").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     if rest.limit(1).count():
-        groups = group(links.unionByName(verified(rest, texts, width, percent)))
+        more = compared(rest, texts, width, percent).where("linked").select("a", "b")
+        groups = group(more.unionByName(groups.select(F.col("doc").alias("a"), F.col("component").alias("b"))))
 
     heads = stored(classes.join(groups, "doc", "left").select(
         "d1", "d2", F.col("n").alias("size"), F.coalesce("component", "doc").alias("component_id")), "heads")

@@ -37,9 +37,9 @@ def made_up_rows(seed=3):
     rows = [(0, None, 1), (1, "", 1), (2, "one two", 1), (3, "One TWO", 1), (4, " \t\n", 1), (5, "x " * 400, 1)]
     for base in range(25):
         words = rng.choices(vocabulary, k=rng.choice([8, 60, 300]))
-        for _ in range(rng.choice([1, 2, 12])):
+        for _ in range(rng.choice([1, 2, 12, 60])):
             copy = list(words)
-            for _ in range(int(len(copy) * rng.choice([0, 0, 0.005, 0.01, 0.02, 0.03, 0.1]))):
+            for _ in range(int(len(copy) * rng.choice([0, 0, 0.005, 0.01, 0.015, 0.02, 0.025, 0.03, 0.1]))):
                 copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
             rows.append((len(rows) + 10, " ".join(copy), 1))
     rng.shuffle(rows)
