@@ -14,6 +14,7 @@ union-find.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,21 @@ from cairn.llm.storage import stored
 from cairn.llm.words import (lower_ascii, mix, pieces, span_hashes, text_buffer, word_spans)
 
 SLOTS = 251  # prime, so that every stride visits all slots
-ROWS, BANDS = 7, 35
-#: Slots that two signatures must share before their documents are verified: 0.85 less
-#: four standard deviations.  Hubs are compared more widely.
-SHARED, HUB_SHARED = 190, 172
+#: Chance of missing a pair at the threshold because no band agrees.
+MISSED = 1e-5
 GROUP = 2048
 
 
+def band_rows(similarity: float) -> int:
+    """The longest bands in which pairs of at least this similarity still meet."""
+    return next((r for r in range(12, 1, -1) if (1 - similarity**r) ** (SLOTS // r) <= MISSED), 1)
+
+
+def least_shared(similarity: float, deviations: int) -> int:
+    """Slots that such pairs share at least, but for chances beyond so many standard deviations."""
+    return int(SLOTS * similarity - deviations * (SLOTS * similarity * (1 - similarity)) ** 0.5)
+
+
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word shingles of all texts in a row, sorted within each text, and the
     text numbers' offsets.  A shorter text is one shingle; one without words has none."""
@@ -74,16 +83,17 @@ def signatures(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out.reshape(count, SLOTS)
 
 
-def band_keys(signature: np.ndarray) -> np.ndarray:
-    """One 64-bit key for each band of slots."""
-    bands = signature[:, :ROWS * BANDS].reshape(-1, BANDS, ROWS)
-    key = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(bands), axis=0)
-    for row in range(ROWS):
+def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
+    """One 64-bit key for each band of ``rows`` slots."""
+    count = SLOTS // rows
+    bands = signature[:, :rows * count].reshape(-1, count, rows)
+    key = np.repeat(np.arange(count, dtype=np.uint64)[None], len(bands), axis=0)
+    for row in range(rows):
         key = mix(key * np.uint64(31) + bands[:, :, row])
     return key.view(np.int64)
 
 
-def describe(docs: DataFrame, width: int) -> DataFrame:
+def describe(docs: DataFrame, width: int, rows: int) -> DataFrame:
     """``doc``, set size ``n``, set digest, band keys and a short form of the signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +105,7 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
                 short = (mix(signature, 31) >> np.uint64(56)).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays([
                     piece.column("doc"), pa.array(np.diff(sizes)), pa.array(total[0]), pa.array(total[1]),
-                    pa.array(list(band_keys(signature)), pa.list_(pa.int64())),
+                    pa.array(list(band_keys(signature, rows)), pa.list_(pa.int64())),
                     pa.array([s.tobytes() for s in short], pa.binary())], names)
 
     names = ["doc", "n", "d1", "d2", "bands", "short"]
@@ -124,33 +134,34 @@ def by_key(rows: DataFrame, key: str, handle, schema: str) -> DataFrame:
     return rows.repartition(F.col(key)).sortWithinPartitions(key, "doc").mapInArrow(run, schema)
 
 
-def short_forms(group: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+def short_forms(group: list[dict], similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of a group, and which members may be similar to its hub: the member
-    that agrees most with the others.  The hub itself comes first in the second result."""
+    that agrees most with the others.  Hubs are compared more widely than other members.  The hub
+    itself comes first in the second result."""
     short = np.frombuffer(b"".join(r["short"] for r in group), np.uint8).reshape(len(group), -1)
     probe = short[np.linspace(0, len(group) - 1, min(32, len(group))).astype(int)]
     hub = int(np.argmax(sum((short == p).sum(axis=1) for p in probe)))
-    near = np.flatnonzero((short == short[hub]).sum(axis=1) >= HUB_SHARED)
+    near = np.flatnonzero((short == short[hub]).sum(axis=1) >= least_shared(similarity, 7))
     return short, np.append(hub, near[near != hub])
 
 
-def hub_pairs(group: list[dict]) -> list[dict]:
+def hub_pairs(group: list[dict], similarity: float) -> list[dict]:
     """Pair the hub of a group with all that may be similar to it."""
-    _, (hub, *near) = short_forms(group)
+    _, (hub, *near) = short_forms(group, similarity)
     return [{"a": group[hub]["doc"], "b": group[i]["doc"]} for i in near]
 
 
-def cross_pairs(group: list[dict]) -> list[dict]:
+def cross_pairs(group: list[dict], similarity: float) -> list[dict]:
     """Pair members of different components that may be similar and aren't both paired with the hub."""
     component = np.array([r["component"] for r in group])
     if (component == component[0]).all():
         return []
-    short, near = short_forms(group)
+    short, near = short_forms(group, similarity)
     apart = np.ones(len(group), bool)
     apart[near] = False
     out = []
     for i in np.flatnonzero(apart):
-        like = ((short == short[i]).sum(axis=1) >= SHARED) & (component != component[i])
+        like = ((short == short[i]).sum(axis=1) >= least_shared(similarity, 4)) & (component != component[i])
         out += [{"a": group[i]["doc"], "b": group[j]["doc"]} for j in np.flatnonzero(like)]
     return out
 
@@ -282,7 +293,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     component, and kept; repeated rows count as copies and all have the same flags.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
-    every = stored(describe(texts, width), "signatures")
+    every = stored(describe(texts, width, band_rows(percent / 100)), "signatures")
     usable = every.where("n > 0 and doc is not null")
     # The bands of a class are those of any member.
     classes = stored(usable.groupBy("d1", "d2", "n").agg(
@@ -292,14 +303,14 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     members = stored(keyed.join(shared, "key"), "members")
     described = members.join(classes.select("doc", "short"), "doc")
 
-    pairs = stored(by_key(described, "key", hub_pairs, "a long, b long").distinct(), "pairs")
+    pairs = stored(by_key(described, "key", partial(hub_pairs, similarity=percent / 100), "a long, b long").distinct(), "pairs")
     found = compared(pairs, texts, width, percent)
     links = found.where("linked").select("a", "b").unionByName(links_around_hubs(found, percent))
     group = lambda links: components(links).select(F.col("a").alias("doc"), F.col("b").alias("component"))
     groups = group(links)
     # Members of a band that aren't similar to its hub may be similar to each other.
     named = described.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    rest = stored(by_key(named, "key", cross_pairs, "a long, b long").select(
+    rest = stored(by_key(named, "key", partial(cross_pairs, similarity=percent / 100), "a long, b long").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     if rest.limit(1).count():
         more = compared(rest, texts, width, percent).where("linked").select("a", "b")

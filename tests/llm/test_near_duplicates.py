@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cairn.llm.near_duplicates import SLOTS, components, near_duplicates, shingles, signatures
 
@@ -46,10 +47,11 @@ def made_up_rows(seed=3):
     return rows
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_match_brute_force(spark, percent):
     rows = made_up_rows()
-    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=85).collect()
-    assert {r.doc_id: tuple(r)[1:] for r in got} == brute_force(rows, 85)
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=percent).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == brute_force(rows, percent)
 
 
 def test_rows_without_id_repeats_and_empty_table(spark):
