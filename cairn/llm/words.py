@@ -40,7 +40,7 @@ def mix(h: np.ndarray, salt: int = 0) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into row ranges of about ``most`` text bytes; a longer text stays whole."""
     column = batch.column(batch.schema.get_field_index(column))
     sizes = np.asarray(pc.binary_length(column).fill_null(0).cast(pa.int64()))
