@@ -36,7 +36,7 @@ class WordEncoder:
     or with characters that the normalizer may change, goes to the library.
     """
 
-    def __init__(self, path: str, cache_size: int = 200_000):
+    def __init__(self, path: str, cache_size: int = 150_000):
         self.library = Tokenizer.from_file(path)
         model = json.load(open(path, encoding="utf-8"))["model"]
         symbols = byte_symbols()

@@ -12,6 +12,8 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table.  Texts are long, so Python workers get them in batches of fewer rows than usual."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
