@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 _ROWS_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 # Condition numbers are packed below the epoch second into one sortable long.
-_COND_BITS = 8
+_COND_BITS = 20
 
 
 def step_number(col: str | Column, steps: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ ever ships one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn import tables
@@ -88,7 +88,7 @@ def connected_cities(df: DataFrame, year_from: int | None, year_to: int | None,
     return top_k(per_dest, k, [F.desc("u"), F.asc("DestCityName")])
 
 
-def carrier_reliability(df: DataFrame, min_flights: int, before: str = "2010-01-01",
+def carrier_reliability(df: DataFrame, min_flights: int = 100_000, before: str = "2010-01-01",
                         min_last_year: int = 1990, late_minutes: int = 30) -> DataFrame:
     """Share of arrivals over ``late_minutes`` late for large carriers on weekdays."""
     scoped = df.where(
@@ -184,3 +184,23 @@ def flights_top_routes(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFra
 
 def flights_top_origins(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
     return top_counts(_flights(spark, sf_dir), ["OriginCityName"], k)
+
+
+def delay_causes(df: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Minutes of delay by cause for every airline and year, with the airline's name and
+    each cause's share of the minutes.  Unknown airline codes stay, without a name."""
+    columns = {"carrier": "CarrierDelay", "weather": "WeatherDelay", "nas": "NASDelay",
+               "security": "SecurityDelay", "late_aircraft": "LateAircraftDelay"}
+    keys = [F.year("FlightDate").alias("Year"), F.col("Reporting_Airline")]
+    late = F.array(*[F.struct(F.lit(cause).alias("cause"), F.col(c).cast("long").alias("m"))
+                     for cause, c in columns.items()])
+    found = (df.select(*keys, F.inline(late)).where("m > 0").groupBy("Year", "Reporting_Airline", "cause")
+             .agg(F.count("*").alias("flights"), F.sum("m").alias("minutes")))
+    total = F.sum("minutes").over(Window.partitionBy("Year", "Reporting_Airline"))
+    names = carriers.select(F.col("code").alias("Reporting_Airline"), "name")
+    return (found.withColumn("share", 100.0 * F.col("minutes") / total).join(names, "Reporting_Airline", "left")
+            .select("Year", "Reporting_Airline", "cause", "name", "flights", "minutes", "share"))
+
+
+def flights_delay_causes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return delay_causes(_flights(spark, sf_dir), tables.read_table(spark, sf_dir, "carriers"))

@@ -23,23 +23,20 @@ FLIGHTS_SQL = {
         SELECT IATA_CODE_Reporting_Airline AS Carrier, count(*) AS c FROM flights
         WHERE DepDelay > 10 AND year(FlightDate) = 2007 GROUP BY 1""",
     "flights_delay_pct_join": """
-        SELECT a.Carrier, c, c2, CAST(c * 100 AS DOUBLE) / c2 AS c3 FROM
-          (SELECT IATA_CODE_Reporting_Airline AS Carrier, count(*) AS c FROM flights
-           WHERE DepDelay > 10 AND year(FlightDate) BETWEEN 2000 AND 2008 GROUP BY 1) a
-        JOIN
-          (SELECT IATA_CODE_Reporting_Airline AS Carrier, count(*) AS c2 FROM flights
-           WHERE year(FlightDate) BETWEEN 2000 AND 2008 GROUP BY 1) b
-        ON a.Carrier = b.Carrier""",
+        WITH scored AS (
+          SELECT IATA_CODE_Reporting_Airline AS Carrier, coalesce(DepDelay > 10, false) AS late
+          FROM flights WHERE FlightDate >= DATE '2000-01-01' AND FlightDate < DATE '2009-01-01')
+        SELECT Carrier, count_if(late)::BIGINT AS c, count(*) AS c2, 100.0::DOUBLE * count_if(late) / count(*) AS c3
+        FROM scored GROUP BY Carrier HAVING bool_or(late)""",
     "flights_delay_pct": """
         SELECT IATA_CODE_Reporting_Airline AS Carrier,
                CAST(avg(CASE WHEN DepDelay > 10 THEN 1 ELSE 0 END) * 100 AS DOUBLE) AS c3
         FROM flights GROUP BY 1""",
     "flights_yearly_delay_join": """
-        SELECT a.Year, CAST(c1 * 100 AS DOUBLE) / c2 AS pct FROM
-          (SELECT CAST(year(FlightDate) AS INT) AS Year, count(*) AS c1 FROM flights
-           WHERE DepDelay > 10 GROUP BY 1) a
-        JOIN (SELECT CAST(year(FlightDate) AS INT) AS Year, count(*) AS c2 FROM flights GROUP BY 1) b
-        ON a.Year = b.Year""",
+        WITH scored AS (
+          SELECT date_part('year', FlightDate)::INT AS Year, coalesce(DepDelay > 10, false) AS late FROM flights)
+        SELECT Year, 100.0::DOUBLE * count_if(late) / count(*) AS pct
+        FROM scored GROUP BY Year HAVING bool_or(late)""",
     "flights_yearly_delay": """
         SELECT CAST(year(FlightDate) AS INT) AS Year,
                CAST(avg(CASE WHEN DepDelay > 10 THEN 1 ELSE 0 END) * 100 AS DOUBLE) AS pct
@@ -51,19 +48,15 @@ FLIGHTS_SQL = {
     "flights_by_year": """
         SELECT CAST(year(FlightDate) AS INT) AS Year, count(*) AS c1 FROM flights GROUP BY 1""",
     "flights_carrier_reliability": """
-        SELECT * FROM (
-          SELECT CAST(min(year(FlightDate)) AS INT) AS min_year,
-                 CAST(max(year(FlightDate)) AS INT) AS max_year,
-                 IATA_CODE_Reporting_Airline AS Carrier, count(*) AS cnt,
-                 count(*) FILTER (WHERE ArrDelayMinutes > 30) AS flights_delayed,
-                 round_even(CAST(count(*) FILTER (WHERE ArrDelayMinutes > 30) AS DOUBLE) / count(*), 2) AS rate
+        WITH mainland AS (
+          SELECT date_part('year', FlightDate)::INT AS y, IATA_CODE_Reporting_Airline AS Carrier,
+                 coalesce(ArrDelayMinutes > 30, false)::INT AS late
           FROM flights
-          WHERE isodow(FlightDate) NOT IN (6, 7)
-            AND OriginState NOT IN ('AK', 'HI', 'PR', 'VI')
-            AND DestState NOT IN ('AK', 'HI', 'PR', 'VI')
-            AND FlightDate < DATE '2010-01-01'
-          GROUP BY Carrier) t
-        WHERE cnt > 100 AND max_year > 1990""",
+          WHERE isodow(FlightDate) < 6 AND FlightDate <= DATE '2009-12-31'
+            AND len(list_intersect([OriginState, DestState], ['AK', 'HI', 'PR', 'VI'])) = 0)
+        SELECT min(y) AS min_year, max(y) AS max_year, Carrier, count(*) AS cnt,
+               sum(late)::BIGINT AS flights_delayed, round_even(avg(late), 2) AS rate
+        FROM mainland GROUP BY Carrier HAVING count(*) > 100 AND max(y) > 1990""",
     "flights_avg_monthly_delayed": """
         SELECT CAST(avg(c) AS DOUBLE) AS avg_delayed FROM (
           SELECT year(FlightDate), month(FlightDate), count(*) AS c FROM flights
@@ -74,4 +67,15 @@ FLIGHTS_SQL = {
     "flights_top_origins": """
         SELECT OriginCityName, count(*) AS c FROM flights
         GROUP BY 1 ORDER BY c DESC, OriginCityName LIMIT 10""",
+    "flights_delay_causes": """
+        WITH minutes AS (
+          UNPIVOT (SELECT date_part('year', FlightDate)::INT AS Year, Reporting_Airline,
+                          CarrierDelay AS carrier, WeatherDelay AS weather, NASDelay AS nas,
+                          SecurityDelay AS security, LateAircraftDelay AS late_aircraft FROM flights)
+          ON carrier, weather, nas, security, late_aircraft INTO NAME cause VALUE m)
+        SELECT Year, Reporting_Airline, cause, any_value(c.name) AS name, count(*) AS flights,
+               sum(m)::BIGINT AS minutes,
+               100.0::DOUBLE * sum(m) / sum(sum(m)) OVER (PARTITION BY Year, Reporting_Airline) AS share
+        FROM minutes LEFT JOIN carriers c ON c.code = Reporting_Airline WHERE m > 0
+        GROUP BY Year, Reporting_Airline, cause""",
 }

@@ -34,3 +34,12 @@ LEDGER_TABLE_COUNTS_SQL = """
                 WHEN rows < 1000000000000 THEN printf('%.2f billion', rows / 1e9)
                 ELSE printf('%.2f trillion', rows / 1e12) END AS readable
     FROM counts"""
+
+LEDGER_UNSPENT_OUTPUTS_SQL = """
+    WITH tx AS (SELECT DISTINCT ON (hash) hash, outputs, block_number FROM ledger_txs),
+    coins AS (SELECT hash, unnest(outputs) AS o, generate_subscripts(outputs, 1) - 1 AS output_index, block_number
+              FROM tx),
+    used AS (SELECT unnest(inputs) AS i FROM ledger_txs)
+    SELECT hash, output_index::BIGINT AS output_index, o.address, o.type, o.value, block_number FROM coins
+    WHERE NOT EXISTS (SELECT 1 FROM used WHERE i.spent_transaction_hash = hash
+                      AND i.spent_output_index = output_index)"""

@@ -64,7 +64,7 @@ def present_months(spark: SparkSession, dest: str) -> DataFrame:
     schema = "Year int, Month int"
     if not fs.exists(spark, dest):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(dest).select(F.col("Year").cast("int"), F.col("Month").cast("int")).distinct()
+    return spark.read.schema(schema).parquet(dest).distinct()
 
 
 def ingest_monthly_csv(spark: SparkSession, source_dir: str, dest: str, carriers: DataFrame,
@@ -94,21 +94,22 @@ def _append_months(spark: SparkSession, typed: DataFrame, dest: str, carriers: D
             & F.col("Year").isNotNull() & F.col("Month").isNotNull())
     checked = checked.withColumn("_good", good).drop("_code")
     names = [f.name for f in tables.FLIGHTS.schema.fields]
-    (checked.where("_good").select(*names)
-     .sortWithinPartitions(*PARTITION, "FlightDate", "Reporting_Airline")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITION).option("compression", "zstd").parquet(dest))
     (checked.where(~F.col("_good")).drop("_good", "_ok")
      .withColumns({"Year": F.coalesce("Year", F.lit(0)), "Month": F.coalesce("Month", F.lit(0))})
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION).parquet(quarantine))
+    # A month counts as present once it is at the destination, so that comes last.
+    (checked.where("_good").select(*names)
+     .sortWithinPartitions(*PARTITION, "FlightDate", "Reporting_Airline")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION).option("compression", "zstd").parquet(dest))
 
 
 def read_flights_table(spark: SparkSession, path: str) -> DataFrame:
     names = [f.name for f in tables.FLIGHTS.schema.fields]
     if not fs.exists(spark, path):
         return spark.createDataFrame([], tables.FLIGHTS.schema)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(tables.FLIGHTS.schema).parquet(path)  # a table without rows has no file to tell
     return df.select(*[F.col(f.name).cast(f.dataType) for f in tables.FLIGHTS.schema.fields]).select(*names)
 
 

@@ -18,21 +18,25 @@ def file_inventory(spark: SparkSession, root: str, schema: T.StructType | None =
     """One row per data file under a partitioned root: partition value, full
     path, modification time and rows."""
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(root)
-    return (df.select(F.col(partition_col).cast("string").alias(partition_col),
-                      F.col("_metadata.file_path").alias("path"),
-                      F.col("_metadata.file_modification_time").alias("modified"))
-            .groupBy(partition_col, "path", "modified").agg(F.count(F.lit(1)).alias("rows")))
+    rows = reader.parquet(root).groupBy(F.col("_metadata.file_path").alias("path")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
+             .select(F.col(partition_col).cast("string").alias(partition_col),
+                     F.col("_metadata.file_path").alias("path"), F.col("modificationTime").alias("modified")))
+    return files.join(rows, "path", "left").select(
+        partition_col, "path", "modified", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
 def storage_stats(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """Rows, data files and bytes on disk of each named Parquet table."""
     parts = []
     for name, path in paths.items():
-        files = (spark.read.parquet(*expand_globs(path))
-                 .select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-                 .groupBy("p", "s").agg(F.count(F.lit(1)).alias("n")))
-        parts.append(files.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+        rows = spark.read.parquet(*expand_globs(path)).groupBy(F.col("_metadata.file_path").alias("p")).agg(
+            F.count(F.lit(1)).alias("n"))
+        files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+                 .option("recursiveFileLookup", "true").load(expand_globs(path))
+                 .select(F.col("_metadata.file_path").alias("p"), F.col("length").alias("s")))
+        parts.append(files.join(rows, "p", "left").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
                                F.count(F.lit(1)).alias("files"),
                                F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("bytes"))
                      .select(F.lit(name).alias("table_name"), "rows", "files", "bytes"))

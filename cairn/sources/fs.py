@@ -52,10 +52,14 @@ def write_text(spark: SparkSession, path: str, text: str, atomic: bool = True) -
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if atomic:
-        if fs.exists(target):
-            fs.delete(target, False)
-        fs.rename(tmp, target)
+    if atomic:  # readers see the old file or the new one, never none
+        jvm, gateway = _jvm(spark), spark.sparkContext._gateway
+        rename = jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename")
+        options = gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = rename.getEnumConstants()[1]  # OVERWRITE
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(target).toUri(), conf)
+        files.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

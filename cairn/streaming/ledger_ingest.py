@@ -147,8 +147,9 @@ class LedgerIngest:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch").parquet(self.commits))
         except Exception as exc:
-            message = f"{type(exc).__name__}: {exc}"[:2000]
-            failed = (batch.groupBy("date").agg(F.count(F.lit(1)).alias("rows_read"))
+            message = f"{type(exc).__name__}: {exc}"
+            # Counted from the rows as they came: the checked ones may be what fails.
+            failed = (batch_df.groupBy("date").agg(F.count(F.lit(1)).alias("rows_read"))
                       .select(F.lit(batch_id).alias("batch"), "date",
                               F.explode(F.array(*[F.lit(t) for t in TARGETS])).alias("target"),
                               "rows_read", F.lit(0).cast("long").alias("rows_written"),
@@ -178,10 +179,10 @@ class LedgerIngest:
             return []
         return json.loads(fs.read_text(self.spark, f"{path}/_CURRENT")).get("absorbed", [])
 
-    def pending(self, name: str) -> DataFrame | None:
-        """Committed, not yet compacted rows of a target (partition-pruned by batch id)."""
+    def pending(self, name: str, batches: list[str] | None = None) -> DataFrame | None:
+        """Rows of a target from ``batches`` (all committed ones by default) that aren't compacted yet."""
         done = set(self.absorbed(name))
-        ids = [b for b in self.committed_batches() if b not in done]
+        ids = [b for b in (self.committed_batches() if batches is None else batches) if b not in done]
         if not ids or not fs.exists(self.spark, self.target(name)):
             return None
         return (self.spark.read.schema(self.target_schema(name)).parquet(self.target(name))
@@ -198,9 +199,9 @@ class LedgerIngest:
         version = current_version(self.spark, path)
         return None if version is None else self.spark.read.parquet(f"{path}/{version}")
 
-    def merged(self, name: str) -> DataFrame:
+    def merged(self, name: str, batches: list[str] | None = None) -> DataFrame:
         """A target with its merge rule applied over the compacted base and pending batches."""
-        base, delta = self.base(name), self.pending(name)
+        base, delta = self.base(name), self.pending(name, batches)
         if name == "transactions":
             parts = [p.drop("batch", "date") for p in (base, delta) if p is not None]
             return ledger.merge_transactions(_union(parts, self._empty("transactions")))
@@ -249,12 +250,12 @@ class LedgerIngest:
         """Rewrite every target as its merged rows; returns table_name and rows.
 
         Wallets are compacted before transactions, so the wallet merge never
-        drops movements whose transactions were compacted in the same run.
+        drops movements whose transactions were compacted in the same run.  All
+        targets absorb the same batches; one committed meanwhile waits for the next run.
         """
-        counts = []
+        counts, ids = [], self.committed_batches()
         for name in ("wallets", "witnesses", "scripts", "transactions"):
-            ids = self.committed_batches()
-            merged = self.merged(name)
+            merged = self.merged(name, ids)
             commit_version(self.spark, self.compacted(name), merged, [], [],
                            one_file_per_partition=False, info={"absorbed": ids})
             counts.append((name, self.base(name).count()))

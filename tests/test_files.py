@@ -20,12 +20,13 @@ def scratch():
 def test_lenient_timestamps(spark):
     texts = ["2020-01-02 03:04:05", "2020-01-02 03:04:05.123456", "2020-01-02T03:04:05Z",
              "2020-01-02T03:04:05.5Z", "2020/01/02 03:04:05", "1577934245", "2020-01-02",
-             "02/01/2020 03:04:05", "garbage", None]
+             "02/01/2020 03:04:05", "garbage", None, " 2020-01-02 03:04:05", "1577934245 ", "9" * 13,
+             "9" * 12 + "0000000000", "0000001577934245"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(lenient_timestamp("s")).collect()]
     base = dt.datetime(2020, 1, 2, 3, 4, 5)
     assert got == [base, base.replace(microsecond=123456), base, base.replace(microsecond=500000),
-                   base, base, None, None, None, None]
+                   base, base, *[None] * 8, base]
 
 
 def test_nullable_schema_and_rows(spark):

@@ -11,7 +11,7 @@ from conftest import duck_rows, rows_of
 @pytest.mark.parametrize("name", sorted(FLIGHTS_SQL))
 def test_flights_query_matches_sql(spark, sf_dir, name):
     got = rows_of(getattr(flights, name)(spark, sf_dir))
-    want = duck_rows(FLIGHTS_SQL[name], sf_dir, ["flights"])
+    want = duck_rows(FLIGHTS_SQL[name], sf_dir, ["flights", "carriers"])
     assert got == want
     assert len(got) > 0
 
