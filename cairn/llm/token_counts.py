@@ -33,7 +33,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 class PrefixCounter:
     """Token counts under a byte-level vocabulary file of the ``tokenizers`` library."""
 
-    def __init__(self, path: str, cache_size: int = 150_000):
+    def __init__(self, path: str, cache_size: int = 600_000):
         content = json.load(open(path, encoding="utf-8"))
         symbols = byte_symbols()
         self.ranks = {bytes([b]): b for b in range(256)}
