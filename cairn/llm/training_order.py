@@ -46,16 +46,20 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
 def sequences(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None,
               length: int = 2048, end_id: int = 2) -> DataFrame:
     """All texts, each closed by ``end_id``, as one stream of tokens for each task, cut every
-    ``length`` tokens: ``part``, ``number`` in it, ``n_tokens`` and ``tokens`` (16-bit ids)."""
+    ``length`` tokens: ``part``, ``number`` in it, ``n_tokens`` and ``tokens`` (16-bit ids under
+    zstd, since sequences are stored and shuffled before they reach their shards)."""
     path = tokenizer or tokenizer_file(None, "word_bpe_49k.json")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, number, rest = word_encoder(path).encode, TaskContext.get().partitionId(), 0, b""
 
+        zstd = pa.Codec("zstd", compression_level=1)
+
         def rows(data: list[bytes]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([
                 pa.array([part] * len(data), pa.int32()), pa.array(range(number, number + len(data)), pa.int64()),
-                pa.array([len(d) // 2 for d in data], pa.int32()), pa.array(data, pa.binary())],
+                pa.array([len(d) // 2 for d in data], pa.int32()),
+                pa.array([zstd.compress(d, asbytes=True) for d in data], pa.binary())],
                 ["part", "number", "n_tokens", "tokens"])
 
         for batch in batches:
@@ -100,7 +104,8 @@ def write_shards(docs: DataFrame, folder: str | None = None, *, length: int = 20
             path, count = f"{folder}/shard-{shard:08d}.bin", 0
             with new_file(path) as out:
                 for row in members:
-                    out.write(row["n_tokens"].to_bytes(4, "little") + row["tokens"]
+                    tokens = pa.decompress(row["tokens"], 2 * row["n_tokens"], "zstd", asbytes=True)
+                    out.write(row["n_tokens"].to_bytes(4, "little") + tokens
                               + pad_id.to_bytes(2, "little") * (length - row["n_tokens"]))
                     count += 1
             yield pa.RecordBatch.from_pydict({
