@@ -7,8 +7,8 @@ shared cookie) may hold a large share of all rows:
 
 * :func:`funnel_depth` is time-bounded, so each key is cut into time buckets
   that also carry the last ``window`` seconds of the previous bucket;
-* :func:`pattern_match` (ordered steps with gaps) runs one combinable ``min``
-  aggregate per step, joined on the key, which adaptive execution can split;
+* :func:`sequence_count` and :func:`pattern_match` read each hour as a map from
+  the pattern position before it to the position after it, then chain the hours;
 * :func:`pair_count` counts adjacent pairs inside time buckets and stitches the
   bucket borders with a small per-key window over buckets;
 * :func:`sequence_positions` numbers events inside time buckets and adds the
@@ -17,6 +17,7 @@ shared cookie) may hold a large share of all rows:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,26 +82,104 @@ def _order_pos(ts: str, cond: str) -> Column:
     return (F.unix_seconds(F.col(ts)) * (1 << _COND_BITS) + F.col(cond).cast("long"))
 
 
-def pattern_match(df: DataFrame, keys: list[str], ts: str, cond: str,
-                  pattern: Sequence[int]) -> DataFrame:
-    """Keys whose visible events contain ``pattern`` as an ordered subsequence.
+# Equal events of one second are counted, then applied as powers of two of their number.
+_REPEAT_BITS = 48
+_PATTERN = re.compile(r"\(\?(\d+)\)|(\.\*)")
+
+
+def _pattern_steps(pattern: str) -> tuple[list[int], list[int]]:
+    """Condition of each step, and for each step the first one of its unbroken run."""
+    if not _PATTERN.search(pattern) or _PATTERN.sub("", pattern):
+        raise ValueError(f"not a pattern of (?N) and .*: {pattern!r}")
+    conditions, starts, start = [], [], 0
+    for number, gap in _PATTERN.findall(pattern):
+        if gap:
+            start = len(conditions)
+        else:
+            conditions.append(int(number))
+            starts.append(start)
+    if not conditions:
+        raise ValueError(f"pattern without a step: {pattern!r}")
+    return conditions, starts
+
+
+def _moves(pattern: str, n_conditions: int) -> tuple[int, list[int]]:
+    """Number of steps, and where events lead from every position of the pattern.
 
-    ``pattern`` lists condition numbers; any events may lie between steps
-    (``(?a).*(?b).*...``).  Greedy earliest matching is optimal for subsequences,
-    so step ``k`` is the first event of condition ``pattern[k]`` after step
-    ``k-1``: one ``min`` aggregate per step, which combines map-side even for a
-    key holding a large share of events.  Consecutive steps must differ.
+    The value for (condition, bit, position) is ``matches * steps + new position``
+    after 2**bit events of that condition.
     """
-    if any(a == b for a, b in zip(pattern, pattern[1:])):
-        raise ValueError("consecutive pattern steps must name different conditions")
-    events = (df.where(F.col(cond).isNotNull())
-              .select(*keys, F.col(cond).cast("int").alias("_c"), _order_pos(ts, cond).alias("_p")))
-    found = (events.where(F.col("_c") == pattern[0]).groupBy(*keys).agg(F.min("_p").alias("_f")))
-    for c in pattern[1:]:
-        found = (events.where(F.col("_c") == c).join(found, keys)
-                 .where(F.col("_p") > F.col("_f"))
-                 .groupBy(*keys).agg(F.min("_p").alias("_f")))
-    return found.select(*keys)
+    conditions, starts = _pattern_steps(pattern)
+    steps, moves = len(conditions), []
+
+    def after(position: int, condition: int) -> int:
+        start = starts[position]
+        seen = conditions[start:position] + [condition]
+        kept = next(k for k in range(len(seen), -1, -1)
+                    if conditions[start:start + k] == seen[len(seen) - k:])
+        return start + kept  # equal to ``steps`` for a match: one match, position 0
+
+    for condition in range(1, n_conditions + 1):
+        move = [after(position, condition) for position in range(steps)]
+        for _ in range(_REPEAT_BITS):
+            moves += move
+            move = [m - m % steps + move[m % steps] for m in move]
+    return steps, moves
+
+
+def sequence_count(df: DataFrame, keys: list[str], ts: str, cond: str, patterns: Sequence[str],
+                   bucket_seconds: int = 3600) -> DataFrame:
+    """Per key and pattern, the largest number of occurrences that don't overlap.
+
+    In a pattern, ``(?N)`` is one event of condition ``N`` (from 1) and ``.*`` any
+    events or none; steps without ``.*`` between them follow each other directly.
+    Events without a condition are ignored.  Returns ``keys + [pattern, matches]``
+    for every key of ``df``.
+
+    The input is read once.  Equal events of a second are counted first, so one
+    bucket holds at most a few entries per second however many events it has.
+    """
+    top = 1 + max(max(_pattern_steps(p)[0]) for p in patterns)  # stands for all higher conditions too
+    visible = F.col(cond).isNotNull()
+    events = df.select(*keys, F.when(visible, F.unix_seconds(F.col(ts))).alias("_t"),
+                       F.least(F.col(cond).cast("int"), F.lit(top)).alias("_c"))
+    counted = events.groupBy(*keys, "_t", "_c").agg(F.count(F.lit(1)).alias("_n"))
+    bits = F.when(F.col("_n") == 1, F.array(F.lit(0))).otherwise(F.filter(
+        F.sequence(F.lit(0), F.lit(_REPEAT_BITS - 1)),
+        lambda bit: F.call_function("getbit", F.col("_n"), bit) == 1))
+    entry = F.when(F.col("_c").isNotNull(), F.struct(
+        "_t", ((F.col("_c") - 1) * _REPEAT_BITS + F.col("_bit")).alias("kind")))
+    hours = (counted.withColumn("_bit", F.explode(bits))
+             .groupBy(*keys, F.floor(F.col("_t") / bucket_seconds).alias("_b"))
+             .agg(F.array_sort(F.collect_list(entry)).alias("_e")))
+
+    def through_hour(steps: int, moves: list[int]) -> Column:
+        table = F.split(F.lit(",".join(map(str, moves))), ",").cast("array<bigint>")
+        start = F.sequence(F.lit(0).cast("long"), F.lit(steps - 1).cast("long"))
+        return F.aggregate("_e", start, lambda at, e: F.transform(
+            at, lambda a: a - a % steps + F.get(table, (e["kind"] * steps + a % steps).cast("int"))))
+
+    compiled = [_moves(p, top) for p in patterns]
+    chained = (hours.select(*keys, "_b", *[through_hour(*c).alias(f"_p{i}") for i, c in enumerate(compiled)])
+               .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
+                   "_b", *[f"_p{i}" for i in range(len(patterns))]))).alias("_hours")))
+
+    def matches(i: int, steps: int) -> Column:
+        end = F.aggregate("_hours", F.lit(0).cast("long"), lambda a, hour: (
+            a - a % steps + F.get(hour[f"_p{i}"], (a % steps).cast("int"))))
+        return F.floor(end / steps).cast("long")
+
+    return chained.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(p).alias("pattern"), matches(i, compiled[i][0]).alias("matches"))
+        for i, p in enumerate(patterns)])))
+
+
+def pattern_match(df: DataFrame, keys: list[str], ts: str, cond: str,
+                  pattern: Sequence[int]) -> DataFrame:
+    """Keys whose visible events contain ``pattern``, a list of condition numbers, as an
+    ordered subsequence with any events between its steps."""
+    found = sequence_count(df, keys, ts, cond, [".*".join(f"(?{c})" for c in pattern)])
+    return found.where(F.col("matches") > 0).select(*keys)
 
 
 def pair_count(df: DataFrame, keys: list[str], ts: str, cond: str, first: int, second: int,

@@ -22,8 +22,8 @@ from cairn.functions.formatting import text_bar
 from cairn.operators.concurrency import peak_concurrency
 from cairn.operators.distinct import distinct_counts
 from cairn.operators.rows import merge_one_row
-from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_positions,
-                                      step_number)
+from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_count,
+                                      sequence_positions, step_number)
 from cairn.operators.topk import top_k
 from cairn.sources.layout import expand_globs, write_sorted_partitioned
 
@@ -31,6 +31,8 @@ FUNNEL_STEPS = ["product", "basket", "checkout", "purchase"]
 RETURN_TO_PRODUCT = ["product", "checkout", "purchase"]
 RETURN_TO_PRODUCT_PATTERN = [1, 2, 1, 2, 3]
 BROWSE_STEPS = ["category", "product"]
+PATH_STEPS = ["category", "product", "basket", "purchase"]
+PATH_PATTERNS = ["(?1)(?2).*(?3).*(?4)", "(?2)(?2)"]
 
 
 def url() -> Column:
@@ -298,6 +300,14 @@ def hits_pattern_timeline(spark: SparkSession, sf_dir: str, max_hits: int = 20)
     return _rows_of_group(hits, chosen, keys, ["sessionid", "timestamp", url().alias("url")])
 
 
+def hits_sequence_count(spark: SparkSession, sf_dir: str, steps: list[str] | None = None,
+                        patterns: list[str] | None = None) -> DataFrame:
+    """How often each user's pages follow each pattern; repeated hits count."""
+    cond = _hits(spark, sf_dir).select("userid", "timestamp",
+                                       step_number("path1", steps or PATH_STEPS).alias("_cond"))
+    return sequence_count(cond, ["userid"], "timestamp", "_cond", patterns or PATH_PATTERNS)
+
+
 def hits_browse_depth(spark: SparkSession, sf_dir: str,
                       levels: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
     hits = _hits(spark, sf_dir)

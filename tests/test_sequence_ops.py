@@ -6,13 +6,15 @@ window edge and keys whose events span several time buckets.
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.concurrency import peak_concurrency
-from cairn.operators.sequence import funnel_depth, pair_count, pattern_match, sequence_positions
+from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_count,
+                                      sequence_positions)
 
 BASE = dt.datetime(2024, 1, 1, 0, 0, 0)
 
@@ -224,3 +226,26 @@ def test_peak_sessions_on_table_matches_brute_force(spark, sf_dir):
     best, at = brute_peak(list(spans.values()))
     assert hits_peak_sessions(spark, sf_dir).first().max_simultaneous == best
     assert hits_peak_time(spark, sf_dir).first().peak_at.replace(tzinfo=None) == BASE + dt.timedelta(seconds=at)
+
+
+PATTERNS = ["(?1)(?2).*(?3).*(?1)", "(?2)(?2)", "(?1)(?1)(?2)", "(?3)", "(?1)(?2)(?1)(?3).*(?2)(?2)"]
+
+
+@pytest.mark.parametrize("seed", [21, 22])
+def test_sequence_count_matches_regular_expressions(spark, seed):
+    rows = gen_events(seed, n_keys=40, n_events=80) + [(1000, BASE, None)]
+    rows += [(1001, BASE, 2)] * 1237 + [(1001, BASE, 1)] * 5 + [r for r in rows[:200] for _ in range(3)]
+    text = defaultdict(str)
+    for k, _, c in sorted(rows, key=lambda r: (r[0], r[1], r[2] or 0)):
+        text[k] += str(c or "")
+    expected = {(k, p): len(re.findall(re.sub(r"\(\?(\d+)\)", r"\1", p).replace(".*", ".*?"), t))
+                for k, t in text.items() for p in PATTERNS}
+    found = sequence_count(to_df(spark, rows), ["k"], "ts", "c", PATTERNS).collect()
+    assert len(found) == len(expected)
+    assert {(r.k, r.pattern): r.matches for r in found} == expected
+
+
+def test_sequence_count_refuses_other_patterns(spark):
+    for bad in ("", ".*", "(?1)x", "(?t<5)"):
+        with pytest.raises(ValueError):
+            sequence_count(to_df(spark, []), ["k"], "ts", "c", [bad])
