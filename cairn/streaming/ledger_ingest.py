@@ -13,9 +13,10 @@ which appends the batch's rows to the four targets and records an audit:
 Every target is partitioned by ``batch`` and written with dynamic partition
 overwrite, so a retried micro-batch (same id after a restart) replaces its own
 output.  A commit marker is written last; readers only see committed batches.
-Merging applies each target's rule at read time; :func:`compact` rewrites the
-merged result as a new version and records the batches it absorbed, so later
-batches keep merging on top of it.
+Merging applies each target's rule at read time; ``compact`` rewrites the merged
+result of all four targets as one new version and records the batches it
+absorbed, so later batches keep merging on top of it.  Compacted transactions are
+partitioned by month, the other targets by id.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ from cairn.functions.ids import hash_id, hex_bytes
 from cairn.plans import ledger
 from cairn.session import ensure_utc
 from cairn.sources import fs
-from cairn.sources.layout import commit_version, current_version
+from cairn.sources.layout import write_sorted_partitioned
 
 TARGETS = ("transactions", "wallets", "witnesses", "scripts")
+ID_PARTS = 32
 AUDIT_SCHEMA = ("batch string, date string, target string, rows_read long, rows_written long, "
                 "error string, duration_ms long, written_at timestamp")
 
@@ -84,8 +86,9 @@ class LedgerIngest:
     def audit_path(self) -> str:
         return f"{self.root}/audit"
 
-    def compacted(self, name: str) -> str:
-        return f"{self.root}/compacted/{name}"
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
 
     # --- writing -----------------------------------------------------------------
 
@@ -173,15 +176,14 @@ class LedgerIngest:
         return sorted(r.batch for r in self.spark.read.parquet(self.commits)
                       .select("batch").distinct().collect())
 
-    def absorbed(self, name: str) -> list[str]:
-        path = self.compacted(name)
-        if current_version(self.spark, path) is None:
-            return []
-        return json.loads(fs.read_text(self.spark, f"{path}/_CURRENT")).get("absorbed", [])
+    def live(self) -> dict:
+        """The live compacted ``version`` of all targets and the batches it has ``absorbed``."""
+        pointer = f"{self.compacted}/_CURRENT"
+        return json.loads(fs.read_text(self.spark, pointer)) if fs.exists(self.spark, pointer) else {}
 
     def pending(self, name: str, batches: list[str] | None = None) -> DataFrame | None:
         """Rows of a target from ``batches`` (all committed ones by default) that aren't compacted yet."""
-        done = set(self.absorbed(name))
+        done = set(self.live().get("absorbed", []))
         ids = [b for b in (self.committed_batches() if batches is None else batches) if b not in done]
         if not ids or not fs.exists(self.spark, self.target(name)):
             return None
@@ -195,9 +197,12 @@ class LedgerIngest:
         return rows.schema
 
     def base(self, name: str) -> DataFrame | None:
-        path = self.compacted(name)
-        version = current_version(self.spark, path)
-        return None if version is None else self.spark.read.parquet(f"{path}/{version}")
+        version = self.live().get("version")
+        return None if version is None else self._read_version(version, name)
+
+    def _read_version(self, version: str, name: str) -> DataFrame:
+        schema = self._empty(name).schema.add("part", "string")
+        return self.spark.read.schema(schema).parquet(f"{self.compacted}/{version}/{name}").drop("part")
 
     def merged(self, name: str, batches: list[str] | None = None) -> DataFrame:
         """A target with its merge rule applied over the compacted base and pending batches."""
@@ -249,19 +254,35 @@ class LedgerIngest:
     def compact(self) -> DataFrame:
         """Rewrite every target as its merged rows; returns table_name and rows.
 
-        Wallets are compacted before transactions, so the wallet merge never
-        drops movements whose transactions were compacted in the same run.  All
-        targets absorb the same batches; one committed meanwhile waits for the next run.
+        All targets absorb the same batches and go live together by one pointer;
+        a batch committed meanwhile waits for the next run.
         """
-        counts, ids = [], self.committed_batches()
-        for name in ("wallets", "witnesses", "scripts", "transactions"):
-            merged = self.merged(name, ids)
-            commit_version(self.spark, self.compacted(name), merged, [], [],
-                           one_file_per_partition=False, info={"absorbed": ids})
-            counts.append((name, self.base(name).count()))
-        order = {t: i for i, t in enumerate(TARGETS)}
-        counts.sort(key=lambda x: order[x[0]])
-        return self.spark.createDataFrame(counts, "table_name string, rows long")
+        ids = self.committed_batches()
+        existing = [int(d.split("-")[1]) for d in fs.list_dirs(self.spark, self.compacted)
+                    if d.startswith("version-")]
+        version = f"version-{max(existing, default=0) + 1:05d}"
+        for name in TARGETS:
+            part, order = F.pmod("id", F.lit(ID_PARTS)), ["id"]
+            if name == "transactions":
+                part, order = F.date_format("block_timestamp", "yyyy-MM"), ["block_date", "block_hash", "hash"]
+            write_sorted_partitioned(self.merged(name, ids).withColumn("part", part.cast("string")),
+                                     f"{self.compacted}/{version}/{name}", ["part"], order, "errorifexists")
+        fs.write_text(self.spark, f"{self.compacted}/_CURRENT", json.dumps({"version": version, "absorbed": ids}))
+        counts = [self._read_version(version, name).agg(F.count(F.lit(1)).alias("rows"))
+                  .select(F.lit(name).alias("table_name"), "rows") for name in TARGETS]
+        return _union(counts, None)
+
+    def figures(self) -> DataFrame:
+        """Every row of the merged targets in one form: ``target``, ``item`` (transaction hash,
+        address, or bytes as hex) and, for transactions and wallets, values and counts."""
+        sums = ["input_value", "input_count", "output_value", "output_count"]
+        parts = [
+            self.merged("transactions").select(
+                F.lit("transactions").alias("target"), F.lower(F.hex("hash")).alias("item"), *sums),
+            self.merged("wallets").select(F.lit("wallets").alias("target"), F.col("orig")[0].alias("item"), *sums)]
+        parts += [self.merged(name).select(F.lit(name).alias("target"), F.lower(F.hex("bin")).alias("item"))
+                  for name in ("witnesses", "scripts")]
+        return _union(parts, None)
 
 
 def _union(parts: list[DataFrame], empty: DataFrame | None) -> DataFrame:
