@@ -178,7 +178,7 @@ def pattern_match(df: DataFrame, keys: list[str], ts: str, cond: str,
                   pattern: Sequence[int]) -> DataFrame:
     """Keys whose visible events contain ``pattern``, a list of condition numbers, as an
     ordered subsequence with any events between its steps."""
-    found = sequence_count(df, keys, ts, cond, [".*".join(f"(?{c})" for c in pattern)])
+    found = sequence_count(df.where(F.col(cond).isNotNull()), keys, ts, cond, [".*".join(f"(?{c})" for c in pattern)])
     return found.where(F.col("matches") > 0).select(*keys)
 
 
