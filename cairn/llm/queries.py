@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import (lines, mixing, near_duplicates, neighbours, packing, quality, substring, token_counts,
-                       training_order, warc)
+from cairn.llm import (lines, mixing, near_duplicates, neighbours, packing, quality, sentencepieces,
+                       substring, token_counts, training_order, warc)
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -85,3 +85,13 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     model = lines.fit(docs, table(spark, folder, "labels"))
     return lines.judge(docs, model).drop("content_share", "content_lines")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded into pieces and decoded again: digests of both, and the source bytes covered."""
+    encoded = sentencepieces.encode(table(spark, folder, "documents"))
+    found = sentencepieces.decode(encoded, text="decoded")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+                        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("covered_bytes"))
