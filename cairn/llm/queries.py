@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import (lines, mixing, near_duplicates, neighbours, packing, quality, sentencepieces,
-                       substring, token_counts, training_order, warc)
+from cairn.llm import (alignment, lines, mixing, near_duplicates, neighbours, packing, quality,
+                       sentencepieces, substring, token_counts, training_order, warc)
+from cairn.llm.storage import stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -95,3 +96,13 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
                         F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).alias("covered_bytes"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of all documents under two vocabularies, the groups both spell alike, and how
+    well the pairs that end together agree with those of the whole corpus."""
+    aligned = alignment.align(table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    kept = stored(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "links",
+                                 digest.alias("groups_sha256")), "aligned")
+    return alignment.rate(kept)

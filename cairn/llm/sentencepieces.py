@@ -138,12 +138,12 @@ class PieceEncoder:
         # Decoding takes the space put before a text away again: pieces as they stand, then as they begin a text.
         begins = [s.removeprefix(b" ") for s in spoken] if model.normalizer_spec.add_dummy_prefix else spoken
         self.spoken = pa.array(spoken + begins, pa.large_binary())
-        spaced = any(SPACE in p.piece.lstrip(SPACE) for p in model.pieces)
+        self.spaced = any(SPACE in p.piece.lstrip(SPACE) for p in model.pieces)
         # One word with the spaces before it; the whole text if pieces can span words.
-        self.words = re.compile(r"(?s).+" if spaced else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self.words = re.compile(r"(?s).+" if self.spaced else f"{SPACE}*[^{SPACE}]+|{SPACE}+").findall
         rules = model.normalizer_spec
         self.plain = (rules.add_dummy_prefix and rules.escape_whitespaces and self.fallback and not (
-            rules.precompiled_charsmap or rules.remove_extra_whitespaces or spaced or self.normalize.suffix))
+            rules.precompiled_charsmap or rules.remove_extra_whitespaces or self.spaced or self.normalize.suffix))
         # The same pieces for texts that are normalised already.
         model.normalizer_spec.Clear()
         model.normalizer_spec.name = "identity"
