@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from cairn import tables
 from cairn.functions.dates import iso_weekday
 from cairn.functions.formatting import text_bar
+from cairn.operators.as_of import with_last_mark
 from cairn.operators.concurrency import peak_concurrency
 from cairn.operators.distinct import distinct_counts
+from cairn.operators.pairs import common_groups
 from cairn.operators.rows import merge_one_row
 from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_count,
                                       sequence_positions, step_number)
-from cairn.operators.topk import top_k
+from cairn.operators.topk import top_k, top_n_per_key
 from cairn.sources.layout import expand_globs, write_sorted_partitioned
 
 FUNNEL_STEPS = ["product", "basket", "checkout", "purchase"]
@@ -416,3 +418,35 @@ def sample_users(hits: DataFrame, n: int = 10, k: int = 1, key: str = "userid")
 
 def hits_sample_users(spark: SparkSession, sf_dir: str, n: int = 10, k: int = 1) -> DataFrame:
     return sample_users(_hits(spark, sf_dir), n, k)
+
+
+# --- sales ----------------------------------------------------------------------
+
+def hits_bought_together(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
+    """For every product, the ``n`` others that most of its buyers also bought."""
+    sales = _hits(spark, sf_dir).where("path1 = 'purchase'")
+    bought = sales.select("userid", F.explode("products.id").alias("product")).dropna().distinct()
+    pairs = common_groups(bought, "userid", "product")
+    both = pairs.select(F.explode(F.array(
+        F.struct(F.col("a").alias("product"), F.col("b").alias("other_product")),
+        F.struct(F.col("b").alias("product"), F.col("a").alias("other_product")))).alias("p"),
+        F.col("groups").alias("buyers")).select("p.*", "buyers")
+    return top_n_per_key(both, n, ["product"], [F.desc("buyers"), F.asc("other_product")], position="position").select(
+        "product", "other_product", "position", "buyers")
+
+
+def hits_campaign_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Purchases, revenue in cents and buyers per campaign: that of the buyer's last visit through one."""
+    hits = _hits(spark, sf_dir)
+    # Copies can only be told by all columns, so only rows that count are compared.
+    source, medium = (F.lower(F.trim(F.coalesce(c, F.lit("")))) for c in ("utm_source", "utm_medium"))
+    touches = hits.where(source != "").select(
+        "userid", "timestamp", F.struct(source.alias("utm_source"), medium.alias("utm_medium")).alias("campaign"))
+    revenue = F.aggregate(F.coalesce("products", F.array().cast(hits.schema["products"].dataType)),
+                          F.lit(0).cast("long"),
+                          lambda total, p: total + F.coalesce(p["price"] * p["quantity"], F.lit(0)))
+    purchases = hits.where("path1 = 'purchase'").distinct().select("userid", "timestamp", revenue.alias("revenue"))
+    credited = with_last_mark(purchases, touches, "userid", "timestamp", "campaign")
+    return credited.groupBy(F.coalesce("campaign.utm_source", F.lit("")).alias("utm_source"),
+                            F.coalesce("campaign.utm_medium", F.lit("")).alias("utm_medium")).agg(
+        F.count("*").alias("purchases"), F.sum("revenue").alias("revenue"), F.count_distinct("userid").alias("buyers"))

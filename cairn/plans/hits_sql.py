@@ -138,4 +138,25 @@ HITS_SQL = {
                repeat('█', CAST(round(80 * least(1, greatest(0, (max_simultaneous - 10) / 890.0))) AS INT)) AS bar
         FROM x""",
     "hits_load": "SELECT * FROM hits",
+    "hits_bought_together": """
+        WITH s AS (SELECT userid, unnest(products).id AS product FROM hits WHERE path1 = 'purchase'),
+        b AS (SELECT DISTINCT * FROM s WHERE product IS NOT NULL),
+        p AS (SELECT x.product, y.product AS other_product, count(*) AS buyers
+              FROM b x JOIN b y ON x.userid = y.userid AND x.product <> y.product GROUP BY 1, 2)
+        SELECT product, other_product,
+               CAST(row_number() OVER (PARTITION BY product ORDER BY buyers DESC, other_product) AS INT) AS position,
+               buyers
+        FROM p QUALIFY position <= 5""",
+    "hits_campaign_attribution": """
+        WITH h AS (SELECT DISTINCT * FROM hits),
+        t AS (SELECT userid, timestamp, lower(trim(utm_source)) AS s, lower(trim(coalesce(utm_medium, ''))) AS m
+              FROM h WHERE trim(coalesce(utm_source, '')) <> ''),
+        first_t AS (SELECT userid, timestamp, min({'s': s, 'm': m}) AS c FROM t GROUP BY 1, 2),
+        p AS (SELECT userid, timestamp, coalesce(list_sum(list_transform(products,
+                     lambda x: coalesce(x.price * x.quantity, 0))), 0) AS revenue
+              FROM h WHERE path1 = 'purchase')
+        SELECT coalesce(c.s, '') AS utm_source, coalesce(c.m, '') AS utm_medium, count(*) AS purchases,
+               CAST(sum(revenue) AS BIGINT) AS revenue, count(DISTINCT p.userid) AS buyers
+        FROM p ASOF LEFT JOIN first_t ON p.userid = first_t.userid AND p.timestamp >= first_t.timestamp
+        GROUP BY 1, 2""",
 }

@@ -43,3 +43,15 @@ LEDGER_UNSPENT_OUTPUTS_SQL = """
     SELECT hash, output_index::BIGINT AS output_index, o.address, o.type, o.value, block_number FROM coins
     WHERE NOT EXISTS (SELECT 1 FROM used WHERE i.spent_transaction_hash = hash
                       AND i.spent_output_index = output_index)"""
+
+LEDGER_ADDRESS_CLUSTERS_SQL = """
+    WITH RECURSIVE spent AS (
+      SELECT hash, unnest(list_distinct(list_transform(inputs, lambda i: i.address))) AS address FROM ledger_txs),
+    named AS (SELECT DISTINCT hash, address FROM spent WHERE address <> ''),
+    links AS (SELECT DISTINCT a.address AS a, b.address AS b FROM named a JOIN named b USING (hash)),
+    reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+    every AS (SELECT unnest(list_concat(list_transform(coalesce(inputs, []), lambda i: i.address),
+                                        list_transform(outputs, lambda o: o.address))) AS address FROM ledger_txs)
+    SELECT e.address, coalesce(min(r.b), e.address) AS cluster, greatest(count(r.b), 1) AS cluster_size
+    FROM (SELECT DISTINCT address FROM every WHERE address <> '') e LEFT JOIN reached r ON r.a = e.address
+    GROUP BY e.address"""
