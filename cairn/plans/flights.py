@@ -93,7 +93,7 @@ def carrier_reliability(df: DataFrame, min_flights: int = 100_000, before: str =
     """Share of arrivals over ``late_minutes`` late for large carriers on weekdays."""
     scoped = df.where(
         (F.col("FlightDate") < F.lit(before).cast("date"))
-        & ~iso_weekday("FlightDate").isin(6, 7)
+        & ~F.col("DayOfWeek").isin(6, 7)
         & ~F.col("OriginState").isin(NON_CONTIGUOUS_STATES)
         & ~F.col("DestState").isin(NON_CONTIGUOUS_STATES))
     per = scoped.groupBy(F.col(CARRIER).alias("Carrier")).agg(
@@ -169,8 +169,8 @@ def flights_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("c1"))
 
 
-def flights_carrier_reliability(spark: SparkSession, sf_dir: str, min_flights: int = 100) -> DataFrame:
-    """Small data sets need a small threshold; the production figure is 100,000 flights."""
+def flights_carrier_reliability(spark: SparkSession, sf_dir: str, min_flights: int = 100_000) -> DataFrame:
+    """Small data sets need a smaller ``min_flights``."""
     return carrier_reliability(_flights(spark, sf_dir), min_flights)
 
 

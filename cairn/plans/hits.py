@@ -399,7 +399,7 @@ def load_hits(spark: SparkSession, source: str | list[str], dest: str) -> DataFr
     month of ``date`` and ordered by (counterid, userid, sessionid, timestamp)
     inside each partition; returns the table as read back."""
     paths = expand_globs(source)
-    df = conform_hits(spark.read.schema(tables.HITS.schema).parquet(*paths))
+    df = conform_hits(spark.read.parquet(*paths))  # with the files' own types
     write_sorted_partitioned(df.withColumn("month", F.date_format("date", "yyyyMM").cast("int")),
                              dest, ["month"], list(tables.HITS.sort_by))
     back = spark.read.parquet(dest).drop("month")

@@ -38,6 +38,8 @@ from cairn.sources.layout import write_sorted_partitioned
 
 TARGETS = ("transactions", "wallets", "witnesses", "scripts")
 ID_PARTS = 32
+#: Names of daily files; intraday files beside them have other part numbers.
+DAILY_FILES = "part-00000-*.parquet"
 AUDIT_SCHEMA = ("batch string, date string, target string, rows_read long, rows_written long, "
                 "error string, duration_ms long, written_at timestamp")
 
@@ -131,7 +133,7 @@ class LedgerIngest:
                 rows = rows.withColumn("batch", F.lit(batch_id))
                 (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("batch").option("compression", "zstd").parquet(self.target(name)))
-                written = rows.groupBy("date").agg(F.count(F.lit(1)).alias("rows_written"))
+                written = self._written(name, batch_id).groupBy("date").agg(F.count(F.lit(1)).alias("rows_written"))
                 audits.append(read.join(written, "date", "left").select(
                     "date", F.lit(name).alias("target"), "rows_read",
                     F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")))
@@ -164,6 +166,13 @@ class LedgerIngest:
         finally:
             batch.unpersist()
 
+    def _written(self, name: str, batch_id: str) -> DataFrame:
+        """The dates of a batch's rows in a target, from its files: no row is computed again."""
+        path = f"{self.target(name)}/batch={batch_id}"
+        if not fs.exists(self.spark, path):  # a batch without rows for this target
+            return self.spark.createDataFrame([], "date string")
+        return self.spark.read.schema("date string").parquet(path)
+
     def _write_audit(self, audit: DataFrame, batch_id: str) -> None:
         (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.audit_path))
@@ -220,8 +229,11 @@ class LedgerIngest:
             moves = delta.dropDuplicates(["hash", "side", "pos"])
             tx_base = self.base("transactions")
             if tx_base is not None:
-                seen = tx_base.select(F.lower(F.hex("hash")).alias("_h"))
-                moves = moves.join(seen, F.lower(moves["hash"]) == seen["_h"], "left_anti")
+                # The few new hashes pick possible replays out of the base: Spark broadcasts them, or
+                # filters the base by a Bloom filter of them, before anything of it is shuffled.
+                new = moves.select(hex_bytes("hash").alias("_seen")).distinct()
+                seen = tx_base.select(F.col("hash").alias("_seen")).join(new, "_seen", "left_semi")
+                moves = moves.join(seen, hex_bytes("hash") == F.col("_seen"), "left_anti")
             parts.append(ledger.merge_wallets(moves.select(
                 "id", "input_value", "input_count", "output_value", "output_count",
                 F.array("address_text").alias("orig"))))
@@ -295,9 +307,9 @@ def _union(parts: list[DataFrame], empty: DataFrame | None) -> DataFrame:
 
 
 def run_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1,
-               path_glob: str = "*.parquet", available_now: bool = True,
+               path_glob: str = DAILY_FILES, available_now: bool = True,
                processing_time: str = "10 minutes"):
-    """Start the ingest of daily files under ``source``; with ``available_now``
+    """Start the ingest of the files under ``source`` that are named as ``path_glob`` says; with ``available_now``
     process what has landed and stop, otherwise poll every ``processing_time``."""
     ingest = LedgerIngest(spark, root)
     stream = (spark.readStream.schema(tables.LEDGER.schema)

@@ -10,7 +10,8 @@ from conftest import duck_rows, rows_of
 
 @pytest.mark.parametrize("name", sorted(FLIGHTS_SQL))
 def test_flights_query_matches_sql(spark, sf_dir, name):
-    got = rows_of(getattr(flights, name)(spark, sf_dir))
+    small = {"min_flights": 100} if name == "flights_carrier_reliability" else {}
+    got = rows_of(getattr(flights, name)(spark, sf_dir, **small))
     want = duck_rows(FLIGHTS_SQL[name], sf_dir, ["flights", "carriers"])
     assert got == want
     assert len(got) > 0

@@ -5,6 +5,7 @@ import os
 import tempfile
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn import tables
@@ -58,7 +59,54 @@ def test_monthly_ingest_skips_present_months_and_quarantines(spark, small_dir):
     assert spark.read.parquet(quarantine).where("Reporting_Airline = 'ZZ '").count() == 1
     again = csv_ingest.ingest_monthly_csv(spark, f"{base}/landing", dest, carriers, quarantine)
     assert again.count() == first.count()
-    assert sorted(d for d in os.listdir(dest) if d.startswith("Year=")) == ["Year=2005"]
+    assert sorted(d for d in os.listdir(dest) if d.startswith("flight_year=")) == ["flight_year=2005"]
+
+
+def test_runs_over_other_files_keep_all_rows(spark, small_dir):
+    flights, base = sample_flights(spark, small_dir), scratch()
+    carriers = tables.read_table(spark, small_dir, "carriers")
+    dest, quarantine = f"{base}/flights", f"{base}/quarantine"
+    # Made-up rows: calendar columns that disagree with the date, an empty text where NULL is possible, bad values.
+    first = flights.where("month(FlightDate) < 3").withColumns({"Year": F.lit(1999), "Div2AirportNull": F.lit("")})
+    second = flights.where("month(FlightDate) >= 3")
+    write_month_files(first, f"{base}/one")
+    write_month_files(second, f"{base}/two")
+    header = ",".join(flights.columns)
+    day = flights.columns.index("FlightDate")
+    there = first.agg(F.min("FlightDate")).first()[0]
+    for folder, date in (("one", "2005-04-01"), ("two", there)):  # the second month is there by then
+        row = ["x"] * len(flights.columns)
+        row[day] = str(date)
+        with open(f"{base}/{folder}/bad.csv", "w") as file:
+            file.write(f"{header}\n{','.join(row)}\n{','.join(['y'] * len(row))}\n")
+    for folder in ("one", "two", "one"):
+        table = csv_ingest.ingest_monthly_csv(spark, f"{base}/{folder}", dest, carriers, quarantine)
+    expected = first.unionByName(second).join(carriers, F.col("Reporting_Airline") == carriers["code"], "left_semi")
+    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+    unknown = flights.count() - expected.count()
+    assert spark.read.parquet(quarantine).count() == unknown + 3
+    log = csv_ingest.load_log(spark, dest)
+    assert log.agg(F.sum("rows_loaded"), F.sum("rows_quarantined"), F.sum("rows_skipped")).first() == (
+        expected.count(), unknown + 3, 1)
+    assert {r.run for r in log.collect()} == {1, 2}
+
+
+def test_a_run_that_stopped_is_done_again(spark, small_dir, monkeypatch):
+    flights, base = sample_flights(spark, small_dir), scratch()
+    write_month_files(flights, f"{base}/landing")
+    carriers = tables.read_table(spark, small_dir, "carriers")
+    where = (f"{base}/landing", f"{base}/flights", carriers, f"{base}/quarantine")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the log was written")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(csv_ingest, "_log_run", stop)
+        with pytest.raises(RuntimeError):
+            csv_ingest.ingest_monthly_csv(spark, *where)
+    known = flights.join(carriers, flights["Reporting_Airline"] == carriers["code"], "left_semi").count()
+    assert csv_ingest.ingest_monthly_csv(spark, *where).count() == known
+    assert spark.read.parquet(where[3]).count() == flights.count() - known
 
 
 def test_zip_ingest_skips_empty_and_corrupt_archives(spark, small_dir):
@@ -78,9 +126,15 @@ def test_zip_ingest_skips_empty_and_corrupt_archives(spark, small_dir):
         pass
     with open(f"{base}/zip/broken.zip", "wb") as fh:
         fh.write(blobs[0][: len(blobs[0]) // 2])
-    rows, report = csv_ingest.ingest_zip_archives(spark, f"{base}/zip")
+    text = ",".join(flights.columns) + "\n" + ",".join(["x"] * len(flights.columns)) + "\n"
+    with zipfile.ZipFile(f"{base}/zip/bad_values.zip", "w") as zf:  # a made-up row that can't be converted
+        zf.writestr("a.csv", text)
+    rows, report = csv_ingest.ingest_zip_archives(spark, f"{base}/zip", f"{base}/flights", f"{base}/quarantine")
     assert rows.exceptAll(flights).count() == 0 and flights.exceptAll(rows).count() == 0
     status = {r.archive.rsplit("/", 1)[-1]: r.status for r in report.collect()}
     assert status["empty.zip"] == "empty"
     assert status["broken.zip"].startswith("corrupt")
-    assert sum(1 for s in status.values() if s == "ok") == len(files)
+    assert sum(1 for s in status.values() if s == "ok") == len(files) + 1
+    counts = {r.archive.rsplit("/", 1)[-1]: (r.rows_loaded, r.rows_quarantined) for r in report.collect()}
+    assert counts["bad_values.zip"] == (0, 1) and counts["broken.zip"] == (0, 0)
+    assert spark.read.parquet(f"{base}/quarantine").first().FlightDate == "x"

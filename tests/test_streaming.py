@@ -29,11 +29,11 @@ def test_stream_merge_replay_compact(spark, small_dir):
     middle = cut[len(cut) // 2]
     base = scratch()
     land(src.where(F.col("date") <= middle), f"{base}/landing")
-    ingest = run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=7)
+    ingest = run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=7, path_glob="*.parquet")
     first_batches = ingest.committed_batches()
     assert len(first_batches) > 1
     # a restart with nothing new adds no batch
-    run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=7)
+    run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=7, path_glob="*.parquet")
     assert ingest.committed_batches() == first_batches
     # the same daily file inserted again merges away
     one_day = spark.read.schema(tables.LEDGER.schema).parquet(f"{base}/landing").where(
@@ -41,7 +41,7 @@ def test_stream_merge_replay_compact(spark, small_dir):
     ingest.insert(one_day)
     ingest.compact()
     land(src.where(F.col("date") > middle), f"{base}/landing", mode="append")
-    ingest = run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=7)
+    ingest = run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=7, path_glob="*.parquet")
 
     want_wallets = ledger.merge_wallets(ledger.wallet_delta_rows(ledger._wallet_inputs(src)))
     got_wallets = ingest.merged("wallets")
@@ -62,7 +62,7 @@ def test_audit_counts(spark, small_dir):
     src = tables.ledger(spark, small_dir)
     base = scratch()
     land(src, f"{base}/landing")
-    ingest = run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=50)
+    ingest = run_stream(spark, f"{base}/landing", f"{base}/ingest", files_per_batch=50, path_glob="*.parquet")
     audit = ingest.audit()
     per_date = src.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows_read"),
@@ -88,3 +88,13 @@ def test_failed_batch_is_audited_and_not_committed(spark):
     assert ingest.committed_batches() == []
     rows = spark.read.parquet(ingest.audit_path).collect()
     assert rows and all(r.error for r in rows)
+
+
+def test_only_daily_files_are_taken(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day = tables.ledger(spark, small_dir).where("date is not null").limit(9).withColumn("date", F.lit("2020-01-01"))
+    day.repartitionByRange(3, "hash").write.partitionBy("date").parquet(f"{base}/landing")
+    daily = spark.read.schema(tables.LEDGER.schema).option("pathGlobFilter", "part-00000-*").parquet(f"{base}/landing")
+    ingest = run_stream(spark, f"{base}/landing", f"{base}/ingest")
+    assert 0 < daily.count() < day.count()
+    assert ingest.merged("transactions").count() == daily.select("hash").distinct().count()
