@@ -23,6 +23,7 @@ from cairn.operators.as_of import with_last_mark
 from cairn.operators.concurrency import peak_concurrency
 from cairn.operators.distinct import distinct_counts
 from cairn.operators.pairs import common_groups
+from cairn.operators.quantiles import exact_quantiles
 from cairn.operators.rows import merge_one_row
 from cairn.operators.sequence import (funnel_depth, pair_count, pattern_match, sequence_count,
                                       sequence_positions, step_number)
@@ -245,26 +246,13 @@ def hits_active_users(spark: SparkSession, sf_dir: str, last_date: str = "2026-0
                       F.count(F.lit(1)).alias("users_last_month"))
 
 
-def _quantile_rows(df: DataFrame, value: str, levels: list[float], keys: list[str],
-                   out: str) -> DataFrame:
-    """One row per key and level: the exact, linearly interpolated quantile.
-
-    ``percentile`` keeps a map of value counts per group, so its memory grows
-    with the number of distinct values, not rows.
-    """
-    lv = F.array(*[F.lit(float(x)) for x in levels])
-    agg = df.groupBy(*keys).agg(F.percentile(F.col(value).cast("double"), lv).alias("_q"))
-    return (agg.select(*keys, F.inline(F.arrays_zip(lv.alias("level"), F.col("_q").alias(out))))
-            .select(*keys, F.col("level").cast("double"), F.col(out).cast("double")))
-
-
 def hits_checkout_quantiles(spark: SparkSession, sf_dir: str,
                             levels: tuple[float, ...] = (0.05, 0.2, 0.5, 0.95)) -> DataFrame:
     times = first_times(_hits(spark, sf_dir), ["sessionid"]).where(
         F.col("checkout_begin_time").isNotNull() & F.col("purchase_time").isNotNull())
     durations = times.select(
         (F.unix_seconds("purchase_time") - F.unix_seconds("checkout_begin_time")).alias("d"))
-    return _quantile_rows(durations, "d", list(levels), [], "seconds")
+    return exact_quantiles(durations, [], "d", list(levels), "seconds").drop("n")
 
 
 def purchase_before_checkout(hits: DataFrame) -> DataFrame:
@@ -318,7 +306,7 @@ def hits_browse_depth(spark: SparkSession, sf_dir: str,
     pairs = pair_count(cond, ["userid"], "timestamp", "_cond", 1, 2)
     per_user = users.join(pairs, "userid", "left").select(
         "buyer", F.coalesce("pairs", F.lit(0)).alias("cat2prod"))
-    return _quantile_rows(per_user, "cat2prod", list(levels), ["buyer"], "value")
+    return exact_quantiles(per_user, ["buyer"], "cat2prod", list(levels), "value").drop("n")
 
 
 def funnel(hits: DataFrame, keys: list[str], window_seconds: int) -> DataFrame:

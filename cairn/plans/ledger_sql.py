@@ -55,3 +55,12 @@ LEDGER_ADDRESS_CLUSTERS_SQL = """
     SELECT e.address, coalesce(min(r.b), e.address) AS cluster, greatest(count(r.b), 1) AS cluster_size
     FROM (SELECT DISTINCT address FROM every WHERE address <> '') e LEFT JOIN reached r ON r.a = e.address
     GROUP BY e.address"""
+
+LEDGER_FEE_RATES_SQL = """
+    WITH tx AS (SELECT DISTINCT ON (hash) * FROM ledger_txs),
+    paid AS (SELECT unnest([date[:7], 'all']) AS month, fee * 100000000 / virtual_size AS rate
+             FROM tx WHERE NOT is_coinbase AND fee IS NOT NULL AND virtual_size > 0),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY rate) AS place,
+                      count(*) OVER (PARTITION BY month) AS transactions FROM paid)
+    SELECT month, percent, transactions, rate FROM ranked, (SELECT unnest([1, 10, 25, 50, 75, 90, 99]) AS percent)
+    WHERE place = greatest((transactions * percent + 99) // 100, 1)"""

@@ -5,7 +5,8 @@ import pytest
 from cairn.plans import bundles, flight_files, ledger
 from cairn.plans.bundles_sql import (BUNDLE_PARTITION_KEYS_SQL, BUNDLE_ROW_COUNTS_SQL,
                                      FLIGHTS_PARQUET_LOAD_SQL)
-from cairn.plans.ledger_sql import LEDGER_ADDRESS_CLUSTERS_SQL, LEDGER_TABLE_COUNTS_SQL, LEDGER_UNSPENT_OUTPUTS_SQL
+from cairn.plans.ledger_sql import (LEDGER_ADDRESS_CLUSTERS_SQL, LEDGER_FEE_RATES_SQL, LEDGER_TABLE_COUNTS_SQL,
+                                    LEDGER_UNSPENT_OUTPUTS_SQL)
 
 from conftest import duck_rows, rows_of
 
@@ -18,6 +19,7 @@ ALL = ["weather_obs", "carriers", "flights", "hits", "ledger_txs"]
     (flight_files.flights_parquet_load, FLIGHTS_PARQUET_LOAD_SQL),
     (ledger.ledger_table_counts, LEDGER_TABLE_COUNTS_SQL),
     (ledger.ledger_address_clusters, LEDGER_ADDRESS_CLUSTERS_SQL),
+    (ledger.ledger_fee_rates, LEDGER_FEE_RATES_SQL),
     (ledger.ledger_unspent_outputs, LEDGER_UNSPENT_OUTPUTS_SQL),
 ])
 def test_matches_sql(spark, sf_dir, fn, sql):
