@@ -8,17 +8,28 @@ how often a document is repeated.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.bpe import tokenizer_file, word_encoder
+from cairn.llm.packing import ID_BYTES
 from cairn.llm.storage import stored
 
 BLOCKS = 64
 STEPS = 64
 
 
-def word_count(text: str) -> Column:
-    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+def token_count(text: str, tokenizer: str | None = None) -> Column:
+    """Tokens of each text under the vocabulary that :mod:`cairn.llm.packing` uses; NULL has none."""
+    path = tokenizer or tokenizer_file(None, "word_bpe_49k.json")
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        encode = word_encoder(path).encode
+        return pa.array([len(encode(t.as_py() or "")) // ID_BYTES for t in texts], pa.int64())
+
+    return count(F.col(text))
 
 
 def find_exponent(shares: DataFrame, entropy: float | None, repeats: float | None) -> float:
@@ -47,7 +58,10 @@ def find_exponent(shares: DataFrame, entropy: float | None, repeats: float | Non
     def most_repeated(p: Column, a: float) -> Column:
         return F.pow(F.max(p) / F.min(p), F.lit(1 - a))
 
-    exponent = 1.0 if entropy is None else bisect(evenness, entropy - 1e-9)[0]
+    if entropy is None:
+        exponent = 1.0 if repeats is None else 0.0  # with only a limit: as even as that allows
+    else:
+        exponent = bisect(evenness, entropy - 1e-9)[0]
     return exponent if repeats is None else max(exponent, bisect(most_repeated, repeats + 1e-9)[1])
 
 
@@ -62,14 +76,19 @@ def mix(docs: DataFrame, *, source: str = "source", key: str = "doc_id", tokens:
     block the documents with the lowest hashes, so the budget is met up to the
     size of a few documents.
 
-    Adds ``copy`` (from 0), ``tokens`` and ``mix_order``: in ascending order of it,
-    every stretch of the mix holds the sources in their target weights.  A NULL
-    source is a source of its own; NULL texts have no tokens and appear once, like
-    every document of a source without any tokens.
+    ``tokens`` says how much a document counts; by default those of the packing vocabulary.
+    Adds ``copy`` (from 0), ``tokens`` and ``mix_order``, in place of columns of these
+    names: in ascending order of it, every stretch of the mix holds the sources in their
+    target weights.  A NULL source is a source of its own; NULL texts have no tokens, and
+    documents of a source without any tokens appear once.  Rows without an id are told
+    apart by their texts.
     """
     group = F.coalesce(F.col(source), F.lit("\0"))
-    unit = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 30)) / float(1 << 30))
-    rows = docs.withColumns({"tokens": tokens if tokens is not None else word_count(text)})
+    name = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), F.col(text))).otherwise(
+        F.xxhash64(F.lit(seed), F.col(key)))
+    unit = F.pmod(name, F.lit(1 << 30)) / float(1 << 30)
+    # Stored, so that tokens are counted once.
+    rows = stored(docs.withColumns({"tokens": tokens if tokens is not None else token_count(text)}), "counted")
     sizes = rows.groupBy(group.alias("_source")).agg(F.sum("tokens").alias("_size")).where("_size > 0")
     sizes = stored(sizes, "source-sizes")
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()

@@ -166,6 +166,41 @@ def cross_pairs(group: list[dict], similarity: float) -> list[dict]:
     return out
 
 
+def tile_pairs(group: list[dict], similarity: float) -> list[dict]:
+    """Pair the outsiders of a tile with its members of other components that may be similar."""
+    short = np.frombuffer(b"".join(r["short"] for r in group), np.uint8).reshape(len(group), -1)
+    component, outside = np.array([r["component"] for r in group]), np.array([r["outside"] for r in group])
+    members, out = np.flatnonzero(outside == 0), []
+    for i in np.flatnonzero(outside):
+        like = ((short[members] == short[i]).sum(axis=1) >= least_shared(similarity, 4)) & (
+            component[members] != component[i])
+        out += [{"a": group[i]["doc"], "b": group[j]["doc"]} for j in members[like]]
+    return out
+
+
+def tiles(named: DataFrame) -> DataFrame:
+    """The members of groups that are too large for one task, dealt so that every two of them
+    from different components meet.
+
+    Members of a group's largest component needn't be compared with each other, so one
+    side are only the others: the outsiders.  Both sides are dealt into blocks, and every
+    pair of blocks is a tile.
+    """
+    sizes = named.groupBy("key", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                    F.ceil(F.sum("n") / (GROUP / 4)).alias("inner"),
+                                    F.ceil((F.sum("n") - F.max("n")) / (GROUP / 4)).alias("outer"))
+    rows = named.join(main.where("outer > 0"), "key")
+    place = F.xxhash64("doc")
+    inner = rows.withColumns({"x": F.pmod(place, "inner"), "outside": F.lit(0),
+                              "y": F.explode(F.sequence(F.lit(0).cast("long"), F.col("outer") - 1))})
+    outer = rows.where("component <> main").withColumns({
+        "y": F.pmod(place, "outer"), "outside": F.lit(1),
+        "x": F.explode(F.sequence(F.lit(0).cast("long"), F.col("inner") - 1))})
+    return inner.unionByName(outer).select(F.xxhash64("key", "x", "y").alias("tile"), "doc", "component", "short",
+                                           "outside")
+
+
 def compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """For each pair (a, b): ``linked``, whether their full sets have at least ``percent`` of
     their union in common; ``size`` of the set of b; and the elements that only one has."""
@@ -299,7 +334,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     classes = stored(usable.groupBy("d1", "d2", "n").agg(
         F.min("doc").alias("doc"), F.first("bands").alias("bands"), F.first("short").alias("short")), "classes")
     keyed = classes.select("doc", F.explode("bands").alias("key"))
-    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-bands")
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared-bands")
     members = stored(keyed.join(shared, "key"), "members")
     described = members.join(classes.select("doc", "short"), "doc")
 
@@ -310,8 +345,12 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     groups = group(links)
     # Members of a band that aren't similar to its hub may be similar to each other.
     named = described.join(groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    rest = stored(by_key(named, "key", partial(cross_pairs, similarity=percent / 100), "a long, b long").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    small, large = named.where(F.col("members") <= GROUP), named.where(F.col("members") > GROUP)
+    rest = by_key(small, "key", partial(cross_pairs, similarity=percent / 100), "a long, b long")
+    if shared.where(F.col("members") > GROUP).limit(1).count():
+        rest = rest.unionByName(by_key(tiles(large), "tile", partial(tile_pairs, similarity=percent / 100),
+                                       "a long, b long"))
+    rest = stored(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     if rest.limit(1).count():
         more = compared(rest, texts, width, percent).where("linked").select("a", "b")
         groups = group(more.unionByName(groups.select(F.col("doc").alias("a"), F.col("component").alias("b"))))

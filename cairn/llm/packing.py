@@ -53,15 +53,29 @@ class OpenSequences:
         return self.open[node - self.size].pop(), node - self.size
 
 
-def best_fit(lengths: list[int], capacity: int) -> list[tuple[int, int]]:
-    """Sequence number and offset for each piece, in the order given."""
+def best_fit(lengths: list[int], capacity: int, owners: list | None = None) -> list[tuple[int, int]]:
+    """Sequence number and offset for each piece, in the order given.
+
+    Pieces of equal length and owner are copies, and no sequence gets two of them
+    (None owns nothing).  They are placed one after the other, and a sequence that got
+    one is closed until the others are placed, too.
+    """
     tree, placed, sequences = OpenSequences(capacity), [(0, 0)] * len(lengths), 0
-    for i in sorted(range(len(lengths)), key=lengths.__getitem__, reverse=True):
+    owners = owners or [None] * len(lengths)
+    first: dict = {}
+    for i, owner in enumerate(owners):
+        first.setdefault(owner, i)
+    closed, last = [], None
+    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], first[owners[i]])):
+        if owners[i] is None or (lengths[i], owners[i]) != last:
+            for sequence, remaining in closed:
+                tree.put(sequence, remaining)
+            closed, last = [], (lengths[i], owners[i])
         sequence, remaining = tree.take(lengths[i]) or (sequences, capacity)
         sequences += sequence == sequences
         placed[i] = sequence, capacity - remaining
         if remaining > lengths[i]:
-            tree.put(sequence, remaining - lengths[i])
+            closed.append((sequence, remaining - lengths[i]))
     return placed
 
 
@@ -75,6 +89,7 @@ def pack(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", tokeniz
     piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the
     sequence, and ``ids`` (little-endian 32-bit token ids).
 
+    Rows with the same id and number of tokens are copies, and no sequence holds two of them.
     NULL and empty texts consist of the end token alone; repeated rows, and rows
     without an id, are packed like any other.  An empty table gives no rows.
     """
@@ -89,7 +104,7 @@ def pack(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", tokeniz
 
         def placed() -> pa.RecordBatch:
             nonlocal sequence
-            spots = best_fit([len(r[3]) // ID_BYTES for r in rows], length)
+            spots = best_fit([len(r[3]) // ID_BYTES for r in rows], length, [r[0] for r in rows])
             key, start, total, data = zip(*rows)
             out = pa.RecordBatch.from_arrays([
                 pa.array(key, ids[0].type), pa.array(start, pa.int64()),

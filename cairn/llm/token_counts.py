@@ -29,6 +29,8 @@ from cairn.llm.words import pieces
 #: How the vocabulary's texts are cut before merging (the usual byte-level pattern).
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+CACHED = 200  # longer words are rarely seen again
+
 
 class PrefixCounter:
     """Token counts under a byte-level vocabulary file of the ``tokenizers`` library."""
@@ -39,6 +41,7 @@ class PrefixCounter:
         self.ranks = {bytes([b]): b for b in range(256)}
         for pair in content["model"]["merges"]:
             self.ranks.setdefault(bytes(symbols[c] for c in "".join(pair)), len(self.ranks))
+        self.longest = max(map(len, self.ranks))
         self.merge = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=self.ranks,
                                        special_tokens={})._core_bpe.encode_single_piece
         self.special = re.compile("|".join(re.escape(t["content"]) for t in content["added_tokens"]) or "(?!)")
@@ -66,7 +69,7 @@ class PrefixCounter:
             token = part[start:end]
             fits_here = known.get((last[start], token))
             if not (fits_here or fits_here is None and self._follows(last[start], token)):
-                for start in (end - 1, *range(end - 1)):  # only one token can be right
+                for start in range(end - 1, max(end - self.longest, 0) - 1, -1):  # only one token can be right
                     token = part[start:end]
                     fits_here = known.get((last[start], token))
                     if fits_here or fits_here is None and self._follows(last[start], token):
@@ -84,7 +87,9 @@ class PrefixCounter:
                 if count is None:
                     if len(self.parts) >= self.cache_size:
                         self.parts.clear()
-                    count = self.parts[part] = self.part_counts(part.encode("utf-8"))[-1]
+                    count = self.part_counts(part.encode("utf-8"))[-1]
+                    if len(part) < CACHED:
+                        self.parts[part] = count
                 total += count
             if special:
                 total, at = total + 1, special.end()
@@ -106,7 +111,9 @@ class PrefixCounter:
         for chunk in rest:
             count = chunks.get(chunk)
             if count is None:
-                count = chunks[chunk] = self._chunk(" " + chunk)
+                count = self._chunk(" " + chunk)
+                if len(chunk) < CACHED:
+                    chunks[chunk] = count
             total += count
         return total
 

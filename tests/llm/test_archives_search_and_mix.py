@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.llm import lines, quality
-from cairn.llm.mixing import mix
+from cairn.llm.mixing import find_exponent, mix
 from cairn.llm.neighbours import nearest
 from cairn.llm.warc import read_archives, read_records, record, write_archives
 
@@ -66,10 +66,31 @@ def test_mix_evens_out_sources_and_keeps_every_document(spark):
     sizes = {r.source: r for r in out}
     assert (sizes["big"].n, sizes["big"].docs) == (7200, 7200)
     for name in ("small", None):
-        assert sizes[name].docs == 400 and 400 <= sizes[name].n <= 1020 and sizes[name].t == 4 * sizes[name].n
+        assert sizes[name].docs == 400 and 980 <= sizes[name].n <= 1020 and sizes[name].t == 4 * sizes[name].n
     even = mix(docs, entropy=1.0, repeats=None).groupBy("source").count().collect()
     assert max(r["count"] for r in even) < 1.05 * min(r["count"] for r in even)
     assert mix(docs.limit(0)).count() == 0
+    nameless = mix(docs.withColumns({"doc_id": F.lit(None).cast("long"), "text": F.concat("text", F.lit(" "), "doc_id")}),
+                   entropy=None, repeats=2.5).groupBy("source").count().collect()
+    assert all(900 < r["count"] < 1100 for r in nameless if r.source != "big")
+
+
+def test_exponent_reaches_entropy_and_limit(spark):
+    sizes = np.array([0.7, 0.2, 0.09, 0.01])
+    shares = spark.createDataFrame([(float(s),) for s in sizes], "share double")
+
+    def evenness(exponent):
+        p = sizes**exponent / (sizes**exponent).sum()
+        return -(p * np.log(p)).sum() / np.log(len(p))
+
+    def repeats(exponent):
+        return (sizes.max() / sizes.min()) ** (1 - exponent)
+
+    assert abs(evenness(find_exponent(shares, 0.9, None)) - 0.9) < 1e-3
+    assert abs(repeats(find_exponent(shares, None, 3.0)) - 3) < 1e-3
+    both = find_exponent(shares, 0.9, 3.0)
+    assert repeats(both) < 3.001 and abs(repeats(both) - 3) < 1e-3
+    assert find_exponent(shares, None, None) == 1.0
 
 
 @pytest.fixture(scope="module")

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, n_chars long"
@@ -26,3 +28,15 @@ def test_one_row_of_each_group_survives_both_deduplicating_stages(spark):
     assert sorted(((r.doc_id, r.text) for r in once.collect()), key=str) == expected
     left = corpus_pipeline.cut_repeated_passages(spark, once, "")
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == expected
+
+
+def test_no_sequence_holds_two_copies(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.schema.simpleString() == docs.schema.simpleString()
+    pieces = corpus_pipeline.run(spark, small_dir)
+    copies = pieces.groupBy("doc_id", "start").count()
+    assert copies.where("count > 1").count() > 0  # the mix repeats some documents
+    assert pieces.groupBy("sequence_id", "doc_id", "start").count().where("count > 1").count() == 0
+    assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0

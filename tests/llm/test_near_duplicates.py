@@ -54,6 +54,20 @@ def test_groups_match_brute_force(spark, percent):
     assert {r.doc_id: tuple(r)[1:] for r in got} == brute_force(rows, percent)
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_large_groups_are_compared_in_tiles(spark, monkeypatch, seed):
+    monkeypatch.setattr("cairn.llm.near_duplicates.GROUP", 16)
+    rng, rows = random.Random(seed), made_up_rows(seed)
+    words = rng.choices([f"v{i}" for i in range(3000)], k=300)  # a family of forms just under the threshold
+    for _ in range(150):
+        copy = list(words)
+        for _ in range(rng.choice([3, 5, 6, 7])):
+            copy[rng.randrange(len(copy))] = f"x{rng.randrange(40)}"
+        rows.append((len(rows) + 10, " ".join(copy), 1))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), percent=85).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == brute_force(rows, 85)
+
+
 def test_rows_without_id_repeats_and_empty_table(spark):
     text = "a b c d e f g"
     got = near_duplicates(spark.createDataFrame([(7, text, 1), (7, text, 1), (9, text, 1), (None, text, 1)], SCHEMA))

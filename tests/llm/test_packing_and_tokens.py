@@ -1,6 +1,7 @@
 """Packing, token counts and token shards: exact round trips against the tokenizer library."""
 
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cairn.llm.packing import pack
+from cairn.llm.packing import best_fit, pack
 from cairn.llm.token_counts import count_tokens, fits, prefix_counter
 from cairn.llm.training_order import permute, read_shards, write_shards
 
@@ -78,3 +79,32 @@ def test_permutation_visits_every_slot_once(count):
     slots = permute(np.arange(count), count, key=5)
     assert sorted(slots) == list(range(count))
     assert count < 100 or zlib.crc32(slots.tobytes()) != zlib.crc32(permute(np.arange(count), count, 6).tobytes())
+
+
+def test_places_equal_a_direct_search_and_copies_are_apart():
+    rng = np.random.default_rng(4)
+    lengths = rng.integers(1, 65, 500).tolist()
+    owners = [int(o) if o < 60 else None for o in rng.integers(0, 90, 500)]
+    lengths = [11 * (o % 5) + 3 if o is not None else n for o, n in zip(owners, lengths, strict=True)]  # copies
+    free: list[int] = []  # of each sequence
+    for i in sorted(range(500), key=lambda i: -lengths[i]):
+        room = [r for r in free if r >= lengths[i]]
+        if room:
+            free[free.index(min(room))] -= lengths[i]
+        else:
+            free.append(64 - lengths[i])
+    filled: dict[int, int] = defaultdict(int)
+    for (sequence, _), n in zip(best_fit(lengths, 64), lengths, strict=True):
+        filled[sequence] += n
+    assert sorted(64 - f for f in filled.values()) == sorted(free)
+    together = [(s, o) for (s, _), o in zip(best_fit(lengths, 64, owners), owners, strict=True) if o is not None]
+    assert len(set(together)) == len(together)
+
+
+def test_long_unbroken_runs_are_counted_quickly():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = np.random.default_rng(5)
+    run = "".join(map(chr, rng.integers(97, 123, 200_000)))  # made-up letters, as in an embedded file
+    start = time.process_time()
+    assert prefix_counter(path).count(run) == len(library("byte_bpe_50k.json")(run))
+    assert time.process_time() - start < 60
