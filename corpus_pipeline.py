@@ -41,8 +41,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with those of small sources repeated, at most twice."""
-    return mixing.mix(docs, repeats=2.0).select(docs.columns)
+    """Documents with those of small sources repeated, at most twice, in the order of the mix."""
+    mixed = mixing.mix(docs, repeats=2.0)
+    return mixed.repartitionByRange("mix_order").sortWithinPartitions("mix_order").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
