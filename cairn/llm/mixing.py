@@ -20,6 +20,16 @@ BLOCKS = 64
 STEPS = 64
 
 
+#: A word, or one character of a script that is written without spaces.
+UNITS = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]|"
+         r"[^\x20\x09-\x0D\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+")
+
+
+def unit_count(text: str) -> Column:
+    """Words and, where a script has no spaces, characters: needs no vocabulary and no Python worker."""
+    return F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(UNITS)).cast("long")
+
+
 def token_count(text: str, tokenizer: str | None = None) -> Column:
     """Tokens of each text under the vocabulary that :mod:`cairn.llm.packing` uses; NULL has none."""
     path = tokenizer or tokenizer_file(None, "word_bpe_49k.json")
@@ -76,7 +86,8 @@ def mix(docs: DataFrame, *, source: str = "source", key: str = "doc_id", tokens:
     block the documents with the lowest hashes, so the budget is met up to the
     size of a few documents.
 
-    ``tokens`` says how much a document counts; by default those of the packing vocabulary.
+    ``tokens`` says how much a document counts: :func:`unit_count` by default, or exact
+    tokens by :func:`token_count`.
     Adds ``copy`` (from 0), ``tokens`` and ``mix_order``, in place of columns of these
     names: in ascending order of it, every stretch of the mix holds the sources in their
     target weights.  A NULL source is a source of its own; NULL texts have no tokens, and
@@ -88,7 +99,7 @@ def mix(docs: DataFrame, *, source: str = "source", key: str = "doc_id", tokens:
         F.xxhash64(F.lit(seed), F.col(key)))
     unit = F.pmod(name, F.lit(1 << 30)) / float(1 << 30)
     # Stored, so that tokens are counted once.
-    rows = stored(docs.withColumns({"tokens": tokens if tokens is not None else token_count(text)}), "counted")
+    rows = stored(docs.withColumns({"tokens": tokens if tokens is not None else unit_count(text)}), "counted")
     sizes = rows.groupBy(group.alias("_source")).agg(F.sum("tokens").alias("_size")).where("_size > 0")
     sizes = stored(sizes, "source-sizes")
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first()

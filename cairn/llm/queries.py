@@ -78,7 +78,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, those of small sources repeated, so that sources reach their target weights."""
-    return mixing.mix(table(spark, folder, "documents")).select("doc_id", "source", "tokens", "copy", "mix_order")
+    docs = table(spark, folder, "documents")
+    return mixing.mix(docs, tokens=mixing.token_count("text")).select("doc_id", "source", "tokens", "copy", "mix_order")
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.llm import lines, quality
-from cairn.llm.mixing import find_exponent, mix
+from cairn.llm.mixing import find_exponent, mix, unit_count
 from cairn.llm.neighbours import nearest
 from cairn.llm.warc import read_archives, read_records, record, write_archives
 
@@ -126,3 +126,9 @@ def test_line_labels_and_counts(spark, labelled):
     first, second = sorted(lines.judge(table, model).collect())
     assert (first.n_words, first.word_chars, first.n_symbols, first.n_dup_lines, first.n_repeat_words) == (14, 16, 2, 1, 12)
     assert first.base_failed and not first.kept and second.base_failed and second.n_words == 0
+
+
+def test_units_of_scripts_without_spaces(spark):
+    rows = [("one two,three\n four", 3), ("中文字 かな ok", 6), ("", 0), (None, 0)]
+    df = spark.createDataFrame(rows, "text string, n long")
+    assert all(r.n == r.found for r in df.withColumn("found", unit_count("text")).collect())
