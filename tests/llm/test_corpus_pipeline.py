@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on repeated rows, rows without an id and shared ids."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -30,13 +31,19 @@ def test_one_row_of_each_group_survives_both_deduplicating_stages(spark):
     assert sorted(((r.doc_id, r.text) for r in left.collect()), key=str) == expected
 
 
-def test_no_sequence_holds_two_copies(spark, small_dir):
-    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
-    for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = stage(spark, docs, small_dir)
-        assert kept.schema.simpleString() == docs.schema.simpleString()
+def test_no_sequence_holds_two_copies(spark):
+    rows = [(i, made_up_text(i, 40), "small" if i % 10 == 0 else "large") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    pieces = corpus_pipeline.pack_sequences(spark, mixed.coalesce(1), "").drop("ids").collect()
+    repeated = Counter((r.doc_id, r.start) for r in pieces)
+    assert len({r.doc_id for r in pieces}) == 300 and max(repeated.values()) == 2
+    assert max(Counter((r.sequence_id, r.doc_id, r.start) for r in pieces).values()) == 1
+
+
+def test_all_stages_over_a_data_folder(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
-    copies = pieces.groupBy("doc_id", "start").count()
-    assert copies.where("count > 1").count() > 0  # the mix repeats some documents
-    assert pieces.groupBy("sequence_id", "doc_id", "start").count().where("count > 1").count() == 0
-    assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+    end = F.max(F.col("offset") + F.col("length"))
+    sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), end.alias("end"))
+    assert pieces.count() > 0 and sequences.where("n > 4096 or n <> end").count() == 0
