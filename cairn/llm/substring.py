@@ -9,6 +9,11 @@ may use every symbol whose deciding words all lie within the window.
 
 Every window goes under the highest symbol it may use.  Equal windows choose equal
 symbols and so meet in one place, where fingerprints of the windows verify the repeat.
+
+A phrase that very many texts contain would gather all windows around it in one place.
+A sample of rows shows such symbols beforehand, and windows under them meet by their own
+fingerprint instead.  Windows that are frequent themselves are known to repeat, so they
+aren't compared at all.  The sample decides only where windows meet, not what is found.
 """
 
 from __future__ import annotations
@@ -21,14 +26,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.storage import stored
 from cairn.llm.words import mix, pieces, span_hashes, text_buffer, window_hashes, word_spans
 
 ROUNDS = 6
 #: Symbols of this many words or more rank alike, so that each serves many windows.
 LONG = 6
 FAR = 1 << 40
-HASH_BYTES = 6
+HASH_BYTES = 8
 MASK_BITS = 63
+#: Tasks get the fingerprints of at most this many frequent symbols and windows.
+MOST_FREQUENT = 1_000_000
 
 
 def symbols(words: np.ndarray, text: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -137,16 +145,51 @@ def binary(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array
                                                           pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def frequent(docs: DataFrame, width: int, share: float, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Anchors, and fingerprints of windows, that occur ``least`` times or more in a ``share`` of the rows.
+
+    Both are in order, and together at most ``MOST_FREQUENT``: beyond that the rarer ones are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                anchor, prints, *_ = windows(piece.column("text"), width)
+                for values, whole in ((anchor, False), (prints, True)):
+                    key, n = np.unique(values, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key.view(np.int64)), pa.array(np.full(len(key), whole)), pa.array(n)],
+                        ["key", "whole", "n"])
+
+    counts = docs.sample(share, seed=1).mapInArrow(run, "key long, whole boolean, n long")
+    counts = stored(counts.groupBy("key", "whole").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, least)),
+                    "frequent-windows")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    found = counts.where(F.col("n") > total / MOST_FREQUENT).select("key", "whole").toArrow()
+    key, whole = found["key"].to_numpy().view(np.uint64), found["whole"].to_numpy()
+    return np.sort(key[~whole]), np.sort(key[whole])
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the ordered array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 SEGMENT = "anchor long, doc long, start int, mask long, prints binary"
 
 
-def segments(width: int):
+def segments(width: int, crowded: np.ndarray, common: np.ndarray):
     """Rows for stretches of windows under one anchor, with their fingerprints; and rows
-    without any for windows already known to repeat, with their bits in ``mask``."""
+    without any for windows already known to repeat, with their bits in ``mask``.
+
+    Windows under ``crowded`` anchors go by their own fingerprint; ``common`` ones are known to repeat."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
                 anchor, prints, repeated, leads, text, word = windows(piece.column("text"), width)
+                known = among(prints, common)
+                repeated, leads = repeated | known, leads & ~known
+                anchor = np.where(among(anchor, crowded), prints, anchor)
                 docs = piece.column("doc").to_numpy()
                 for chosen in (leads, repeated):
                     at = np.flatnonzero(chosen)
@@ -159,7 +202,7 @@ def segments(width: int):
                     start = runs(new, MASK_BITS)
                     if chosen is leads:
                         mask = np.zeros(len(start), np.int64)
-                        data = prints[at].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].reshape(-1)
+                        data = prints[at].view(np.uint8)
                         offsets = np.append(start, len(at)) * HASH_BYTES
                     else:  # spread like any other row
                         a[start] = mix(docs[t[start]].view(np.uint64) + w[start].astype(np.uint64), 4)
@@ -176,23 +219,20 @@ def segments(width: int):
 def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows sorted by anchor, those with repeated windows, marked in ``mask``."""
     def found(table: pa.Table) -> pa.RecordBatch:
-        batch = table.combine_chunks().to_batches()[0]
-        data, offsets = text_buffer(batch.column("prints"))
-        owner = np.repeat(np.arange(batch.num_rows), np.diff(offsets) // HASH_BYTES)
-        prints = np.zeros((len(owner), 8), np.uint8)
-        prints[:, :HASH_BYTES] = data.reshape(-1, HASH_BYTES)
-        anchor = batch.column("anchor").to_numpy().view(np.uint64)
-        prints = prints.view(np.uint64).reshape(-1) + mix(anchor)[owner]
+        data, offsets = text_buffer(table["prints"].cast(pa.large_binary()).combine_chunks())
+        owner = np.repeat(np.arange(table.num_rows), np.diff(offsets) // HASH_BYTES)
+        anchor = table["anchor"].to_numpy().view(np.uint64)
+        prints = np.frombuffer(data.tobytes(), np.uint64) + mix(anchor)[owner]
         order = np.argsort(prints)
         same = prints[order][1:] == prints[order][:-1]
         again = np.zeros(len(prints), bool)
         again[order[1:][same]] = again[order[:-1][same]] = True
-        mask = batch.column("mask").to_numpy().copy()
+        mask = table["mask"].to_numpy().copy()
         full = np.flatnonzero(np.diff(offsets))
         mask[full] |= masks(again, offsets[full] // HASH_BYTES)
-        keep = pa.array(mask != 0)
-        return pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("start"), pa.array(mask)],
-                                          ["doc", "start", "mask"]).filter(keep)
+        keep = mask != 0
+        return pa.RecordBatch.from_arrays([pa.array(values[keep]) for values in (
+            table["doc"].to_numpy(), table["start"].to_numpy(), mask)], ["doc", "start", "mask"])
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
@@ -235,7 +275,8 @@ def cut(texts: pa.Array, spans: pa.Array, width: int) -> tuple[pa.Array, np.ndar
     return binary(data[keep], left, pa.large_string()), np.diff(first), removed[first[1:]] - removed[first[:-1]]
 
 
-def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 35) -> DataFrame:
+def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", width: int = 35,
+                   sample: float = 0.01, least: int = 50) -> DataFrame:
     """Remove every word that lies in a window of ``width`` words which also occurs elsewhere,
     in another text or the same one.  All occurrences go; windows are judged on the input.
 
@@ -243,12 +284,18 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     ``n_words`` and of those removed as ``n_removed`` (columns of these names are
     replaced).  A NULL text stays NULL and has no words.  Repeated rows count as
     occurrences of their own.  An empty table gives an empty table.
+
+    Phrases and windows found ``least`` times in a ``sample`` of the rows are spread over
+    tasks; the two change the work, never the result.
     """
     key = F.xxhash64(F.col(doc_id), F.col(text))
-    rows = docs.select(key.alias("doc"), F.col(text).alias("text")).mapInArrow(segments(width), SEGMENT)
+    texts = docs.select(key.alias("doc"), F.col(text).alias("text"))
+    rows = texts.mapInArrow(segments(width, *frequent(texts, width, sample, least)), SEGMENT)
     rows = rows.repartition("anchor").sortWithinPartitions("anchor")
-    spans = (rows.mapInArrow(verify, "doc long, start int, mask long").groupBy(F.col("doc").alias("_doc"))
-             .agg(F.collect_list(F.struct("start", "mask")).alias("_spans")))
+    # Repeated rows share their key and find the same spans, so these are merged first.
+    spans = (rows.mapInArrow(verify, "doc long, start int, mask long")
+             .groupBy(F.col("doc").alias("_doc"), "start").agg(F.bit_or("mask").alias("mask"))
+             .groupBy("_doc").agg(F.collect_list(F.struct("start", "mask")).alias("_spans")))
     other = [c for c in docs.columns if c not in (text, "n_words", "n_removed")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

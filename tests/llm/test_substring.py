@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from cairn.llm.substring import remove_repeats
+from cairn.llm.substring import frequent, remove_repeats
 
 SCHEMA = "doc_id long, text string, n_words string"
 
@@ -47,6 +47,29 @@ def test_matches_count_of_all_windows(spark, width, seed):
     assert got[0].text is None
 
 
+@pytest.mark.parametrize("sample,least", [(1.0, 2), (1.0, 12), (0.3, 5)])
+def test_spread_of_frequent_phrases_changes_nothing(spark, sample, least):
+    """Made-up texts around one phrase, which is too short to be a repeated window itself."""
+    rng = random.Random(4)
+    phrase = [f"p{i}" for i in range(12)]
+    around = lambda: [f"v{rng.randrange(5000)}" for _ in range(30)]
+    texts = [" ".join(around() + phrase + around()) for _ in range(150)] + made_up_texts(20, 5)
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA).repartition(4)
+    crowded, common = frequent(docs.select("text"), 20, sample, least)
+    assert len(crowded) and len(common)
+    found = remove_repeats(docs, width=20, sample=sample, least=least)
+    got = {r.doc_id: (r.n_words, r.n_removed, (r.text or "").split()) for r in found.collect()}
+    assert got == dict(enumerate(brute_force(texts, 20)))
+
+
+def test_spans_of_repeated_rows_are_merged(spark):
+    """Many copies of one made-up row, with and without an id, go whole, and each is cut once."""
+    row = " ".join(f"w{i}" for i in range(400))
+    docs = spark.createDataFrame([(1, row, "")] * 3000 + [(None, row, "")] * 50 + [(2, "alone " * 3, "")], SCHEMA)
+    left = remove_repeats(docs.repartition(6)).groupBy("doc_id", "n_words", "n_removed").count().collect()
+    assert {tuple(r) for r in left} == {(1, 400, 400, 3000), (None, 400, 400, 50), (2, 3, 0, 1)}
+
+
 def test_unremoved_text_is_unchanged_and_empty_table(spark):
     docs = spark.createDataFrame([(1, " two  words\n", "x")], SCHEMA)
     assert remove_repeats(docs).first().text == " two  words\n"
