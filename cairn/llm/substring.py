@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from cairn.llm.storage import stored
 from cairn.llm.words import mix, pieces, span_hashes, text_buffer, window_hashes, word_spans
@@ -146,7 +147,8 @@ def binary(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array
 
 
 def frequent(docs: DataFrame, width: int, share: float, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Anchors, and fingerprints of windows, that occur ``least`` times or more in a ``share`` of the rows.
+    """Fingerprints of windows that occur ``least`` times or more in a ``share`` of the rows, and
+    anchors that do so in as many texts (each serves up to ``width`` windows of a text).
 
     Both are in order, and together at most ``MOST_FREQUENT``: beyond that the rarer ones are left out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +162,8 @@ def frequent(docs: DataFrame, width: int, share: float, least: int) -> tuple[np.
                         ["key", "whole", "n"])
 
     counts = docs.sample(share, seed=1).mapInArrow(run, "key long, whole boolean, n long")
-    counts = stored(counts.groupBy("key", "whole").agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, least)),
+    enough = F.when(F.col("whole"), max(2, least)).otherwise(least * width)
+    counts = stored(counts.groupBy("key", "whole").agg(F.sum("n").alias("n")).where(F.col("n") >= enough),
                     "frequent-windows")
     total = counts.agg(F.sum("n")).first()[0] or 0
     found = counts.where(F.col("n") > total / MOST_FREQUENT).select("key", "whole").toArrow()
@@ -251,6 +254,20 @@ def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(pa.Table.from_batches(waiting))
 
 
+@F.arrow_udf(BinaryType())
+def packed(texts: pa.Array) -> pa.Array:
+    """Each text under zstd, which takes a third less in a shuffle than Spark's own compression."""
+    zstd = pa.Codec("zstd", compression_level=1)
+    return pa.array([None if t is None else zstd.compress(t, asbytes=True)
+                     for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def unpacked(texts: pa.Array, sizes: pa.Array) -> pa.Array:
+    """The texts again; ``sizes`` are their lengths in bytes."""
+    return pa.array([None if t is None else pa.decompress(t, n, "zstd", asbytes=True)
+                     for t, n in zip(texts.to_pylist(), sizes.to_pylist())], pa.large_binary()).cast(pa.large_string())
+
+
 def cut(texts: pa.Array, spans: pa.Array, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The texts without the marked windows, the words of each text, and those removed."""
     data, offsets = text_buffer(texts)
@@ -300,14 +317,15 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, text):
-                old = piece.column(text)
+            for piece in pieces(batch, "_packed"):
+                old = unpacked(piece.column("_packed"), piece.column("_size"))
                 new, words, removed = cut(old, piece.column("_spans"), width)
                 new = pc.if_else(old.is_valid(), new.cast(pa.string()), pa.scalar(None, pa.string()))
                 yield pa.RecordBatch.from_arrays([*map(piece.column, other), new, pa.array(words), pa.array(removed)],
                                                  [*other, text, "n_words", "n_removed"])
 
-    joined = docs.withColumn("_doc", key).join(spans, "_doc", "left").select(*other, text, "_spans")
+    whole = docs.select(*other, key.alias("_doc"), F.octet_length(text).alias("_size"), packed(text).alias("_packed"))
+    joined = whole.join(spans, "_doc", "left").drop("_doc")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*other, text).schema)
     return (joined.mapInArrow(run, f"{schema}, n_words long, n_removed long")
             .select(*[c for c in docs.columns if c not in ("n_words", "n_removed")], "n_words", "n_removed"))
