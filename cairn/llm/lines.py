@@ -158,7 +158,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
         label: str = "quality", sample_rows: int = 2000) -> ChainModel:
     """Train on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
-    Rows of ``labels`` without an id or label are ignored.  Without labelled
+    Rows of ``labels`` without an id or label are ignored.  Of several documents with one
+    id, the text first in order is learned from, once for each label.  Without labelled
     documents all weights are zero, and decoding calls every line boilerplate's equal.
     """
     chosen = (labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).dropna()
@@ -173,7 +174,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
             yield pa.RecordBatch.from_pydict({"emission": [model.emission.tolist()],
                                               "transition": [model.transition.ravel().tolist()]})
 
-    sample = rows.select(F.xxhash64("_id").alias("order"), "_label", "text").repartition(1)
+    sample = rows.groupBy("_id", "_label").agg(F.min("text").alias("text"))
+    sample = sample.select(F.xxhash64("_id").alias("order"), "_label", "text").repartition(1)
     found = sample.mapInArrow(learn, "emission array<double>, transition array<double>").collect()
     if not found:
         return ChainModel(np.zeros(len(FEATURES)), np.zeros((2, 2)))

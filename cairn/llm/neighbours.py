@@ -32,6 +32,7 @@ class VantagePointTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        self.repeated = len(np.unique(ids)) < len(ids)
         self.root = self._build(np.arange(len(ids)), np.random.default_rng(len(ids)))
 
     def _build(self, rows: np.ndarray, random: np.random.Generator):
@@ -48,7 +49,9 @@ class VantagePointTree:
 
     def search(self, own: np.ndarray, queries: np.ndarray, k: int,
                relaxation: float) -> tuple[np.ndarray, np.ndarray]:
-        """Distances and ids of the ``k`` nearest of each query, but for the query's own id."""
+        """Distances and ids of the ``k`` nearest of each query, but for the query's own id.
+
+        Of an id with several vectors only the nearest takes a place."""
         best = np.full((len(queries), k), np.inf)
         found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
@@ -62,6 +65,10 @@ class VantagePointTree:
                 active, near = active[better], near[better]
                 both = np.hstack([best[active], near])
                 ids = np.hstack([found[active], np.broadcast_to(self.ids[node], near.shape)])
+                if self.repeated:
+                    order = np.lexsort((both, ids), axis=-1)
+                    both, ids = np.take_along_axis(both, order, 1), np.take_along_axis(ids, order, 1)
+                    both[:, 1:][ids[:, 1:] == ids[:, :-1]] = np.inf
                 order = np.lexsort((ids, both), axis=-1)[:, :k]
                 best[active] = np.take_along_axis(both, order, 1)
                 found[active] = np.take_along_axis(ids, order, 1)
@@ -106,7 +113,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 10, vec_id: str =
     shards, blocks = max(1, ceil(total / shard_rows)), max(1, ceil(queries / query_rows))
 
     def dealt(df: DataFrame, own: str, n: int, other: str, copies: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("id", F.lit(own)), F.lit(n)).cast("int"))
+        return (df.withColumn(own, F.pmod(F.xxhash64("id", "v", F.lit(own)), F.lit(n)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
 
     keys = ["dims", "shard", "block"]

@@ -68,7 +68,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
         label: str = "quality", sample_rows: int = 8000, bits: int = 18) -> np.ndarray:
     """Train on at most ``sample_rows`` labelled documents, chosen by a hash of their id.
 
-    Rows of ``labels`` without an id or label are ignored.  With no labelled
+    Rows of ``labels`` without an id or label are ignored.  Of several documents
+    with one id, only one is learned from, once for each label.  With no labelled
     document left, all weights are zero and every text scores 0.5.
     """
     chosen = (labels.select(F.col(doc_id).alias("_id"), F.col(label).cast("int").alias("_label")).dropna()
@@ -96,7 +97,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str
 
     id_type = docs.schema[doc_id].dataType.simpleString()
     features = rows.mapInArrow(featurise, f"id {id_type}, label int, index binary, value binary")
-    features = features.withColumn("order", F.xxhash64("id"))
+    features = features.groupBy("id", "label").agg(F.min(F.struct("index", "value")).alias("first"))
+    features = features.select("label", "first.*", F.xxhash64("id").alias("order"))
     model = features.repartition(1).mapInArrow(learn, "weights binary").collect()
     return np.frombuffer(model[0][0], np.float32) if model else np.zeros(2**bits + 1, np.float32)
 

@@ -58,6 +58,15 @@ def test_neighbours_match_brute_force(spark):
         assert np.allclose([m[2] for m in mine], [d for d, _ in near])
 
 
+@pytest.mark.parametrize("shard_rows", [50, 16_384])
+def test_id_with_many_vectors_takes_one_place(spark, shard_rows):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.001 * i]) for i in range(1, 400)] + [(i, [1.0, float(i)]) for i in range(2, 30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(table, F.col("vec_id") == 0, shard_rows=shard_rows).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in got] == [(i, i) for i in range(1, 11)]
+    assert [round(r.score, 9) for r in got] == [0.001, *range(2, 11)]
+
+
 def test_mix_evens_out_sources_and_keeps_every_document(spark):
     rows = [(i, "big" if i % 10 else (None if i % 20 else "small"), "a b c d") for i in range(8000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
@@ -128,6 +137,15 @@ def test_line_labels_and_counts(spark, labelled):
     assert first.base_failed and not first.kept and second.base_failed and second.n_words == 0
 
 
+def test_training_takes_one_row_of_a_repeated_id(spark, labelled):
+    docs = spark.createDataFrame(labelled[0][:60], "doc_id long, text string, quality int")
+    copies = docs.union(docs.where("doc_id = 7").withColumn("i", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("i"))
+    labels = docs.select("doc_id", "quality")
+    assert np.array_equal(quality.fit(copies, labels), quality.fit(docs, labels))
+    once, again = lines.fit(docs.drop("quality"), labels), lines.fit(copies.drop("quality"), labels)
+    assert np.array_equal(once.emission, again.emission) and np.array_equal(once.transition, again.transition)
+
+
 def test_units_of_scripts_without_spaces(spark):
     rows = [("one two,three\n four", 3), ("中文字 かな ok", 6), ("", 0), (None, 0)]
     df = spark.createDataFrame(rows, "text string, n long")
