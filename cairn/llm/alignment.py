@@ -18,11 +18,12 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -63,7 +64,8 @@ class Aligner:
     """Groups of texts under a byte-level vocabulary (a) and a SentencePiece model (b).
 
     Both begin a new token at a space between two other characters, so each distinct
-    word is aligned once.  The cache has a bounded number of entries.
+    word is aligned once, together with the other new words of a batch.  Their number
+    is bounded; they only save time.
     """
 
     def __init__(self, path_a: str, path_b: str, cache_size: int = 400_000):
@@ -76,7 +78,10 @@ class Aligner:
         self.kind = link_type(size, len(self.lengths_b))
         self.cuts = re.compile(r"(?!)" if self.b.spaced else r"(?<=\S) (?=\S)")
         self.odd = re.compile(r"" if self.b.spaced else r"\s\s|^\s|\s$").search
-        self.cache: dict[str, Fragment] = {}
+        #: Each id as text, with what follows it in a group: another id, those of b, or the next group.
+        self.parts = pa.array([n + after for after in ",|;" for n in self.names], pa.large_string())
+        self.places: dict[str, int] = {}  # words by their row in ``known``
+        self.known: pa.RecordBatch | None = None
         self.cache_size = cache_size
 
     def words(self, text: str) -> list[str]:
@@ -148,21 +153,60 @@ class Aligner:
                         left.links + between[1] + right.links, sums["n_a"], sums["n_b"],
                         right.tail_a, right.tail_b, sums["valid"])
 
-    def whole(self, texts: list[list[str]]) -> Iterator[Fragment]:
-        """The fragment of each of some texts, given as words."""
-        cache = self.cache
-        missing = {w for words in texts for w in words if w not in cache}
-        if len(cache) + len(missing) > self.cache_size:
-            cache.clear()
-            missing = {w for words in texts for w in words}
-        missing = [*missing]
-        for word, tokens in zip(missing, self.tokens(missing), strict=True):
-            cache[word] = self.fragment(*tokens)
-        for words in texts:
-            found = [*map(cache.__getitem__, words)]
-            yield Fragment([], [], True, ";".join([f.groups for f in found]), b"".join([f.links for f in found]),
-                           sum([f.n_a for f in found]), sum([f.n_b for f in found]), [], [],
-                           all([f.valid for f in found]))
+    def learn(self, words: list[str]) -> pa.RecordBatch:
+        """Counts, ``groups`` (each with a ``;`` after it) and ``links`` of some words, and whether they are valid."""
+        sides = []
+        for ids, lengths in (
+                ([e.ids for e in self.a.encode_batch_fast([" " + w for w in words], add_special_tokens=False)],
+                 self.lengths_a),
+                (self.b.merger.encode([SPACE + w.replace(" ", SPACE) for w in words], num_threads=1), self.lengths_b)):
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            ids = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+            ends = np.append(0, np.cumsum(np.array(lengths, np.int64)[ids]))
+            stops = np.cumsum(counts)
+            begins = ends[stops - counts]
+            sides.append((ids, counts, ends[1:] - np.repeat(begins, counts), ends[stops] - begins))
+        (a, n_a, ends_a, size_a), (b, n_b, ends_b, size_b) = sides
+        number = np.arange(len(words))
+        valid = (size_a == size_b) & (np.bincount(np.repeat(number, n_b), b == self.b.unknown, len(words)) == 0)
+        in_a, in_b = np.repeat(valid, n_a), np.repeat(valid, n_b)
+        n_a, n_b, a, b = n_a * valid, n_b * valid, a[in_a], b[in_b]
+        # Ends of both, each with its word: where they are equal, a group ends.
+        word = np.repeat(number, n_a)
+        _, last_a, last_b = np.intersect1d(word << 32 | ends_a[in_a], np.repeat(number, n_b) << 32 | ends_b[in_b],
+                                           assume_unique=True, return_indices=True)
+        in_group_a, in_group_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        links = (a[last_a] * len(self.lengths_b) + b[last_b]).astype(self.kind)
+        a[last_a] += len(self.names)
+        b[last_b] += 2 * len(self.names)
+        order = np.empty(len(a) + len(b), np.int64)  # the ids of a and then those of b, group by group
+        order[np.arange(len(a)) + np.repeat(last_b + 1 - in_group_b, in_group_a)] = a
+        order[np.arange(len(b)) + np.repeat(last_a + 1, in_group_b)] = b
+        found = np.bincount(word[last_a], minlength=len(words)) * self.kind.itemsize
+        return pa.record_batch({
+            "n_a": n_a, "n_b": n_b, "valid": valid, "groups": joined(self.parts.take(pa.array(order)), n_a + n_b),
+            "links": values(pa.large_binary(), np.append(0, np.cumsum(found)), links)})
+
+    def whole(self, texts: list[list[str]]) -> pa.RecordBatch:
+        """Counts, groups and links of each of some texts, given as words; none for a text that isn't ``valid``."""
+        words = [*chain.from_iterable(texts)]
+        missing = {w for w in words if w not in self.places}
+        if self.known is None or len(self.places) + len(missing) > self.cache_size:
+            self.places, self.known, missing = {}, self.learn([]), {*words}
+        if missing:
+            missing = [*missing]
+            new = pa.Table.from_batches([self.known, self.learn(missing)])
+            self.places.update(zip(missing, range(len(self.places), len(new)), strict=True))
+            self.known = new.combine_chunks().to_batches()[0]
+        rows = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+        counts = np.fromiter(map(len, texts), np.int64, len(texts))
+        number = np.repeat(np.arange(len(texts)), counts)
+        valid = np.bincount(number, ~np.asarray(self.known["valid"])[rows], len(texts)) == 0
+        found, number, counts = self.known.take(pa.array(rows[valid[number]])), number[valid[number]], counts * valid
+        return pa.record_batch({
+            **{c: np.bincount(number, found[c], len(texts)).astype(np.int64) for c in ("n_a", "n_b")}, "valid": valid,
+            "groups": pc.ascii_rtrim(joined(found["groups"], counts), ";").cast(pa.string()),
+            "links": joined(found["links"], counts).cast(pa.binary())})
 
     def part(self, text: str, after: int, until: int) -> Fragment:
         """The fragment of the tokens of ``text`` that end behind byte ``after``, up to byte ``until``.
@@ -176,8 +220,8 @@ class Aligner:
         *inner, last = inner
         until -= len(text.encode()) - len(last.encode())
         ends = [*self.tokens([first, last])]
-        return reduce(self.join, [self.fragment(*ends[0], after), *self.whole([inner] if inner else []),
-                                  self.fragment(*ends[1], 0, until)])
+        between = [Fragment(cut=True, **row) for row in self.whole([inner] if inner else []).to_pylist()]
+        return reduce(self.join, [self.fragment(*ends[0], after), *between, self.fragment(*ends[1], 0, until)])
 
     def ranges(self, text: str, size: int) -> Iterator[tuple[int, str, int, int]]:
         """Cut a text into ranges of about ``size`` characters: a number, and the arguments of :meth:`part`.
@@ -202,6 +246,17 @@ def link_type(size_a: int, size_b: int) -> np.dtype:
     return np.dtype("<u4" if size_a * size_b <= 2**32 else "<u8")
 
 
+def values(kind: pa.DataType, offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Texts or binary values that lie in one buffer."""
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def joined(parts: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Texts or binary values of so many neighbouring parts each."""
+    data, offsets = text_buffer(parts)
+    return values(parts.type, offsets[np.append(0, np.cumsum(counts))], data)
+
+
 @lru_cache(maxsize=2)
 def aligner(path_a: str, path_b: str) -> Aligner:
     """One aligner per worker process and pair of vocabulary files."""
@@ -250,11 +305,9 @@ def align(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", a: str
         for batch in batches:
             for piece in pieces(batch, "_text"):
                 texts = [used.words(t) if t and used.comparable(t) else [] for t in piece.column(1).to_pylist()]
-                found = [f if f.valid else Fragment() for f in used.whole(texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column(0), *(pa.array([getattr(f, c) for f in found], t) for c, t in (
-                        ("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.binary())))],
-                    ["_id", "n_a", "n_b", "groups", "links"])
+                found = used.whole(texts)
+                names = ["n_a", "n_b", "groups", "links"]
+                yield pa.RecordBatch.from_arrays([piece.column(0), *map(found.column, names)], ["_id", *names])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = aligner(*paths)

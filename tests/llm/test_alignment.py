@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cairn.llm import queries
-from cairn.llm.alignment import Fragment, align, aligner, id_pairs, rate, vocabulary_paths
+from cairn.llm.alignment import Aligner, Fragment, align, aligner, id_pairs, rate, vocabulary_paths
 
 #: Made-up texts with odd spacing, scripts, special strings and long unbroken runs.
 TEXTS = ["", " ", "one", "a  b", " a \n b\n", "<|endoftext|>x <s> y", "It's DON'T they're", "日本語 テスト 中文字",
@@ -74,6 +74,14 @@ def test_fragments_add_up_in_any_bracketing():
         assert parts[0] == expected
 
 
+def test_new_words_are_aligned_together(whole, monkeypatch):
+    used = Aligner(*vocabulary_paths(None, None), cache_size=20)
+    monkeypatch.setattr(used, "fragment", None)  # the way of a single word
+    for texts in ([t for t in TEXTS if t and "▁" not in t], ["one more", "same word word"], ["one", "same"]):
+        found = used.whole([used.words(t) for t in texts])
+        assert found["groups"].to_pylist() == [as_text(whole(t)) for t in texts]
+
+
 def test_pairs_and_agreement(spark, small_dir, whole):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     groups = {i: whole(t[:3000]) for i, t in texts.items()}
