@@ -7,9 +7,7 @@ late only renew the sketches of their own dates.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn import tables
@@ -18,6 +16,8 @@ from cairn.session import work_dir
 #: Sketches of 2^17 registers have a standard error of about 0.3 percent.
 PRECISION = 17
 ALL_PAGES = "(all)"
+#: Dates that one task answers, as a multiple of the longest window.
+STRETCH = 4
 
 
 def renew_summaries(hits: DataFrame, path: str) -> DataFrame:
@@ -35,25 +35,25 @@ def read_summaries(spark: SparkSession, path: str) -> DataFrame:
 def reach(summaries: DataFrame, windows: tuple[int, ...]) -> DataFrame:
     """``date``, ``days``, ``page_type`` and ``users`` for windows of so many days that end at each date.
 
-    Sketches of 1, 2, 4 and more days are built from pairs of the next shorter ones.  Any
-    window is covered by two of them, which may overlap.
+    A page type's sketches of some months, with those just before that their windows
+    need, come together once and answer all windows.
     """
-    span = summaries.agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    blocks, length, parts = summaries.select("date", "page_type", "users"), 1, []
-    for days in sorted(windows):
-        while 2 * length <= days:
-            blocks, length = _united(blocks, length), 2 * length
-        covered = blocks if days == length else _united(blocks, days - length)
-        parts.append(covered.select("date", F.lit(days).alias("days"), "page_type",
-                                    F.hll_sketch_estimate("users").alias("users")))
-    found = reduce(DataFrame.unionByName, parts)
-    return found.join(F.broadcast(span), found["date"].between(span["first"], span["last"]), "left_semi")
-
-
-def _united(blocks: DataFrame, later: int) -> DataFrame:
-    """Each block united with the one that ends ``later`` days before it."""
-    both = blocks.unionByName(blocks.withColumn("date", F.date_add("date", later)))
-    return both.groupBy("date", "page_type").agg(F.hll_union_agg("users").alias("users"))
+    longest = max(windows)
+    dates = summaries.agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    kept = summaries.select("date", "page_type")
+    gaps = F.broadcast(dates).crossJoin(kept.select("page_type").distinct()).join(kept, ["date", "page_type"], "left_anti")
+    day, months = F.unix_date("date"), STRETCH * longest
+    stretches = F.sequence(F.floor(day / months), F.floor((day + longest - 1) / months))
+    rows = (summaries.select("date", "page_type", "users")
+            .unionByName(gaps.withColumn("users", F.lit(None).cast("binary")))
+            .select("*", day.alias("day"), F.explode(stretches).alias("stretch")))
+    order = Window.partitionBy("page_type", "stretch").orderBy("day")
+    found = [F.struct(F.lit(n).alias("days"), F.hll_sketch_estimate(
+        F.hll_union_agg("users").over(order.rangeBetween(1 - n, 0))).alias("users")) for n in sorted(windows)]
+    answers = rows.select("date", "page_type", F.floor(F.col("day") / months).alias("own"), "stretch",
+                          F.array(*found).alias("found"))
+    return (answers.where(F.col("own") == F.col("stretch")).select("date", "page_type", F.inline("found"))
+            .where("users > 0").select("date", "days", "page_type", "users"))
 
 
 def hits_rolling_reach(spark: SparkSession, sf_dir: str, windows: tuple[int, ...] = (1, 7, 30, 90)) -> DataFrame:

@@ -74,3 +74,10 @@ def test_reach_of_windows_and_renewed_dates(spark, small_dir):
     expected = users_by_window([tuple(r) for r in gap.collect()], windows)
     assert {(r.date, r.days, r.page_type) for r in found} == expected.keys()
     assert all(abs(r.users - expected[r.date, r.days, r.page_type]) <= 0.02 * r.users for r in found)
+
+
+def test_sketches_are_read_once_for_all_windows(spark, small_dir):
+    summaries = renew_summaries(tables.hits(spark, small_dir), work_dir(spark, "reach"))
+    plan = reach(summaries, (1, 7, 30, 90))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line for line in plan.splitlines()) <= 4  # the sketches, and their dates and page types
+    assert plan.count("hll_union_agg") == 4
