@@ -8,6 +8,8 @@ Spark jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 
@@ -143,6 +145,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(_fs(spark, src).rename(_path(spark, src), _path(spark, dst)))
 
 
+def rename_all(spark: SparkSession, moves: dict[str, str], at_once: int = 16) -> None:
+    """Rename many files, several at a time; folders that they go to are made first."""
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(lambda folder: mkdirs(spark, folder), {new.rsplit("/", 1)[0] for new in moves.values()}))
+        done = pool.map(lambda move: rename(spark, *move), moves.items())
+        failed = [old for old, fine in zip(moves, done, strict=True) if not fine]
+    if failed:
+        raise OSError(f"{len(failed)} file(s) could not be renamed, such as {failed[0]}")
+
+
 def delete_own(spark: SparkSession, path: str, recursive: bool = True) -> None:
     """Remove a path this job created earlier in the same run (scratch output)."""
     _fs(spark, path).delete(_path(spark, path), recursive)

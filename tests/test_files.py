@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.functions.timestamps import lenient_timestamp
 from cairn.plans.flight_files import compact_flights, load_flights_parquet, scan_month_range
-from cairn.sources import files
+from cairn.session import work_dir
+from cairn.sources import files, fs
 from cairn.sources.layout import expand_globs
 
 
@@ -108,3 +110,14 @@ def test_assert_rows_fails_the_job(spark):
     assert assert_rows(df, F.col("x") > 5, "too big").count() == 3
     with pytest.raises(Exception, match="missing x"):
         assert_rows(df, F.col("x").isNull(), "missing x").count()
+
+
+def test_many_files_are_renamed_together_and_none_is_lost(spark):
+    root = work_dir(spark, "renamed")
+    moves = {f"{root}/old/{i}": f"{root}/new-{i % 3}/{i}" for i in range(40)}
+    for path in moves:
+        fs.write_text(spark, path, path)
+    fs.rename_all(spark, moves)
+    assert all(fs.read_text(spark, new) == old for old, new in moves.items())
+    with pytest.raises(Exception, match="renamed|not exist"):
+        fs.rename_all(spark, {f"{root}/old/0": f"{root}/new-0/again"})
