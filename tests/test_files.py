@@ -3,15 +3,17 @@
 import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn import session
 from cairn.functions.timestamps import lenient_timestamp
 from cairn.plans.flight_files import compact_flights, load_flights_parquet, scan_month_range
 from cairn.session import work_dir
-from cairn.sources import files, fs
+from cairn.sources import files, fs, layout
 from cairn.sources.layout import expand_globs
 
 
@@ -121,3 +123,17 @@ def test_many_files_are_renamed_together_and_none_is_lost(spark):
     assert all(fs.read_text(spark, new) == old for old, new in moves.items())
     with pytest.raises(Exception, match="renamed|not exist"):
         fs.rename_all(spark, {f"{root}/old/0": f"{root}/new-0/again"})
+
+
+def test_larger_tables_are_compacted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    table = session.work_dir(spark, "many-months")
+    rows = spark.range(300).selectExpr("id", "cast(id % 30 as int) as month")
+    rows.write.partitionBy("month").parquet(f"{table}/version-00001")
+    fs.write_text(spark, f"{table}/_CURRENT", '{"version": "version-00001"}')
+    layout.compact_table(spark, table, ["month"], ["id"])
+    months = defaultdict(set)
+    for r in layout.read_versioned(spark, table).select("month", "_metadata.file_name").distinct().collect():
+        months[r.file_name.split("-")[1]].add(r.month)
+    assert sum(map(len, months.values())) == 30  # a file each
+    assert max(map(len, months.values())) <= 3  # 8 tasks would write at least 4 months each
